@@ -105,20 +105,20 @@ def memory_features(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> Da
     tag).  A row's own answer never affects its own features.
     """
     keys = list(keys)
-    sums = {"_cum_n": answered_flag(), "_cum_c": correct_flag()}
+    sums = {"mem_cum_n": answered_flag(), "mem_cum_c": correct_flag()}
     per_user = ordered_prefix(log, keys, sums)
     per_user = (per_user
-                .withColumn("prior_n", F.col("_cum_n") - answered_flag())
-                .withColumn("prior_correct", F.col("_cum_c") - correct_flag())
+                .withColumn("prior_n", F.col("mem_cum_n") - answered_flag())
+                .withColumn("prior_correct", F.col("mem_cum_c") - correct_flag())
                 .withColumn("prior_rate", F.when(F.col("prior_n") > 0,
                                                  F.col("prior_correct") / F.col("prior_n")))
-                .drop("_cum_n", "_cum_c", "seq"))
+                .drop("mem_cum_n", "mem_cum_c", "seq"))
     with_tag = per_user.filter(F.col("tag").isNotNull())
     per_tag = ordered_prefix(with_tag, [*keys, "tag"], sums)
     per_tag = per_tag.select(
         F.col("row_id").alias("_rid"), *[F.col(k).alias(f"_k_{k}") for k in keys],
-        (F.col("_cum_n") - answered_flag()).alias("prior_tag_n"),
-        (F.col("_cum_c") - correct_flag()).alias("prior_tag_correct"))
+        (F.col("mem_cum_n") - answered_flag()).alias("prior_tag_n"),
+        (F.col("mem_cum_c") - correct_flag()).alias("prior_tag_correct"))
     cond = per_user["row_id"] == per_tag["_rid"]
     for k in keys:
         cond = cond & per_user[k].eqNullSafe(per_tag[f"_k_{k}"])
