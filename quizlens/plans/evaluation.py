@@ -87,14 +87,14 @@ def validation_auroc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LATEST_MODEL_SCORES_SQL = """
-SELECT model, user_id, arg_max(score_id, (scored_at, score_id)) AS score_id,
-       arg_max(score, (scored_at, score_id)) AS score, max(scored_at) AS scored_at
+SELECT model, user_id, arg_max_null(score_id, (scored_at, score_id)) AS score_id,
+       arg_max_null(score, (scored_at, score_id)) AS score, max(scored_at) AS scored_at
 FROM model_scores GROUP BY model, user_id
 """
 
 _CURRENT = """
 WITH cur AS (
-  SELECT model, user_id, arg_max(score, (scored_at, score_id)) AS score
+  SELECT model, user_id, arg_max_null(score, (scored_at, score_id)) AS score
   FROM model_scores GROUP BY model, user_id),
 s AS (SELECT c.model, c.score, l.label FROM cur c JOIN holdout_labels l USING (user_id)
       WHERE c.score IS NOT NULL)
@@ -119,7 +119,7 @@ FROM s GROUP BY model
 
 ENSEMBLE_SUBMISSION_SQL = """
 WITH cur AS (
-  SELECT model, user_id, arg_max(score, (scored_at, score_id)) AS score
+  SELECT model, user_id, arg_max_null(score, (scored_at, score_id)) AS score
   FROM model_scores GROUP BY model, user_id),
 u AS (SELECT user_id, count(score) AS n_models, avg(score) AS prediction FROM cur GROUP BY user_id)
 SELECT t.row_id, t.user_id, coalesce(u.n_models, 0)::BIGINT AS n_models, u.prediction

@@ -199,3 +199,51 @@ l AS (
 SELECT feature, value::INT AS value, count(*)::BIGINT AS n_rows, avg(answer::DOUBLE) AS mean_answer
 FROM l WHERE value IS NOT NULL GROUP BY feature, value
 """
+
+MEMORY_FEATURES_SQL = """
+WITH c AS (SELECT *, 'train' AS split FROM attempts UNION ALL SELECT *, 'test' AS split FROM test_attempts),
+o AS (
+  SELECT *,
+    coalesce(sum(CASE WHEN answer IN (0, 1) THEN 1 ELSE 0 END) OVER wu, 0) AS prior_n,
+    coalesce(sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) OVER wu, 0) AS prior_correct,
+    CASE WHEN tag IS NOT NULL THEN coalesce(sum(CASE WHEN answer IN (0, 1) THEN 1 ELSE 0 END) OVER wt, 0) END
+      AS prior_tag_n,
+    CASE WHEN tag IS NOT NULL THEN coalesce(sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) OVER wt, 0) END
+      AS prior_tag_correct
+  FROM c
+  WINDOW wu AS (PARTITION BY split, user_id ORDER BY ts ASC NULLS LAST, row_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         wt AS (PARTITION BY split, user_id, tag ORDER BY ts ASC NULLS LAST, row_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT split, row_id, user_id, prior_n::BIGINT AS prior_n, prior_correct::BIGINT AS prior_correct,
+       CASE WHEN prior_n > 0 THEN prior_correct / prior_n END AS prior_rate,
+       prior_tag_n::BIGINT AS prior_tag_n, prior_tag_correct::BIGINT AS prior_tag_correct,
+       CASE WHEN prior_tag_n > 0 THEN prior_tag_correct / prior_tag_n END AS prior_tag_rate
+FROM o
+"""
+
+HOLDOUT_FEATURE_ROWS_SQL = """
+WITH o AS (
+  SELECT *,
+    coalesce(sum(CASE WHEN answer IN (0, 1) THEN 1 ELSE 0 END) OVER wu, 0) AS prior_n,
+    coalesce(sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) OVER wu, 0) AS prior_correct,
+    CASE WHEN tag IS NOT NULL THEN coalesce(sum(CASE WHEN answer IN (0, 1) THEN 1 ELSE 0 END) OVER wt, 0) END
+      AS prior_tag_n,
+    CASE WHEN tag IS NOT NULL THEN coalesce(sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) OVER wt, 0) END
+      AS prior_tag_correct,
+    coalesce((epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts ASC NULLS LAST, row_id)))
+             / 1e6, 0) AS elapsed
+  FROM test_attempts
+  WINDOW wu AS (PARTITION BY user_id ORDER BY ts ASC NULLS LAST, row_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         wt AS (PARTITION BY user_id, tag ORDER BY ts ASC NULLS LAST, row_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+i AS (SELECT item_id, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS item_rate
+      FROM attempts WHERE answer IS DISTINCT FROM -1 AND item_id IS NOT NULL GROUP BY item_id)
+SELECT o.row_id, o.user_id, o.item_id, o.tag, prior_n::BIGINT AS prior_n, prior_correct::BIGINT AS prior_correct,
+       CASE WHEN prior_n > 0 THEN prior_correct / prior_n END AS prior_rate,
+       prior_tag_n::BIGINT AS prior_tag_n,
+       CASE WHEN prior_tag_n > 0 THEN prior_tag_correct / prior_tag_n END AS prior_tag_rate,
+       elapsed, i.item_rate
+FROM o LEFT JOIN i ON o.item_id = i.item_id WHERE o.answer = -1
+"""

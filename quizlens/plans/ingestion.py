@@ -213,3 +213,23 @@ UNION ALL SELECT 'test', test_id, count(*)::BIGINT, sum(CASE WHEN answer = 1 THE
 UNION ALL SELECT 'tag', CAST(tag AS VARCHAR), count(*)::BIGINT, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*)
   FROM lab WHERE tag IS NOT NULL GROUP BY tag
 """
+
+MERGE_FEED_INTO_LOG_SQL = _PARSED + """
+, k AS (SELECT min(feed_id) AS feed_id, arg_min(received_at, feed_id) AS received_at,
+               user_id, item_id, test_id, answer, ts::TIMESTAMP AS ts, tag
+        FROM v WHERE valid GROUP BY user_id, item_id, test_id, answer, ts, tag),
+l AS (SELECT user_id, item_id, test_id, ts, arg_max_null(answer, (received_at, feed_id)) AS answer,
+             arg_max_null(tag, (received_at, feed_id)) AS tag, min(feed_id) AS first_feed
+      FROM k GROUP BY user_id, item_id, test_id, ts),
+m AS (SELECT coalesce(max(row_id), -1) AS mx FROM attempts)
+SELECT a.row_id, a.user_id, a.item_id, a.test_id,
+       CASE WHEN l.user_id IS NOT NULL THEN l.answer ELSE a.answer END AS answer, a.ts, a.tag,
+       CASE WHEN l.user_id IS NOT NULL THEN 'updated' ELSE 'log' END AS source
+FROM attempts a LEFT JOIN l
+  ON a.user_id = l.user_id AND a.item_id = l.item_id AND a.test_id = l.test_id AND a.ts = l.ts
+UNION ALL
+SELECT m.mx + 1 + l.first_feed, l.user_id, l.item_id, l.test_id, l.answer, l.ts, l.tag, 'feed'
+FROM l, m
+WHERE NOT EXISTS (SELECT 1 FROM attempts a WHERE a.user_id = l.user_id AND a.item_id = l.item_id
+                  AND a.test_id = l.test_id AND a.ts = l.ts)
+"""
