@@ -68,4 +68,4 @@ def code_is_wellformed(code: Column) -> Column:
 
 def trim_blanks(text: Column) -> Column:
     """Trim leading and trailing spaces and tabs only."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.trim(text, F.lit(" \t"))

@@ -19,7 +19,7 @@ ATTEMPT_COLUMNS = ["user_id", "item_id", "test_id", "answer", "ts", "tag"]
 # Columns that identify one attempt when merging into the log.
 MERGE_KEY = ["user_id", "item_id", "test_id", "ts"]
 
-TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _clean_text(col: str) -> Column:
@@ -28,13 +28,12 @@ def _clean_text(col: str) -> Column:
 
 
 def parse_timestamp_text(text: Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' (or with 'T') naming a real calendar time, else NULL."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TS_PATTERN, i).cast("int")
+    """'YYYY-MM-DD HH:MM:SS' (or with 'T') naming a real calendar time, else NULL.
 
-    shaped = text.rlike(TS_PATTERN)
-    return F.when(shaped & (part(6) < 60),
-                  F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)))
+    The shape is checked with one pattern; the strict cast then rejects
+    impossible dates and times (February 30, hour 24, second 60).
+    """
+    return F.when(text.rlike(TS_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_feed(raw: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def ingest_attempt_feed(spark: SparkSession, base_dir: str, out_root: str | None
     (invalid records with a reason) and ``feed_ingest_report`` (counts read,
     kept, quarantined and de-duplicated); returns the stored typed table.
     """
-    parsed = feed.parse_feed(read_feed(spark, base_dir))
+    # Parsed once, read by three outputs.
+    parsed = feed.parse_feed(read_feed(spark, base_dir)).persist()
     quarantine = store(spark, parsed.filter(~F.col("valid")).select(*TYPED_COLUMNS, "reason"),
                        "feed_quarantine", _out(spark, out_root, "feed_quarantine"))
     kept = store(spark, feed.dedupe_attempts(parsed.filter(F.col("valid")).select(*TYPED_COLUMNS)),
@@ -60,12 +61,14 @@ def ingest_attempt_feed(spark: SparkSession, base_dir: str, out_root: str | None
               .select("n_read", "n_kept", "n_quarantined",
                       (F.col("n_valid") - F.col("n_kept")).alias("n_deduplicated")))
     store(spark, report, "feed_ingest_report", _out(spark, out_root, "feed_ingest_report"))
+    parsed.unpersist()
     return kept
 
 
 def clean_attempt_log(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Validate the log, quarantine malformed rows, drop repeated attempts, write the clean log."""
-    checked = feed.validate_log(read_table(spark, base_dir, "attempts"))
+    # Validated once, read by three outputs.
+    checked = feed.validate_log(read_table(spark, base_dir, "attempts")).persist()
     columns = ["row_id", "user_id", "item_id", "test_id", "answer", "ts", "tag"]
     quarantine = store(spark, checked.filter(~F.col("valid")).select(*columns, "reason"),
                        "log_quarantine", _out(spark, out_root, "log_quarantine"))
@@ -77,17 +80,21 @@ def clean_attempt_log(spark: SparkSession, base_dir: str, out_root: str | None =
               .crossJoin(clean.agg(F.count(F.lit(1)).alias("n_kept")))
               .select("n_kept", "n_quarantined", (F.col("n_valid") - F.col("n_kept")).alias("n_deduplicated")))
     store(spark, report, "clean_log_report", _out(spark, out_root, "clean_log_report"))
+    checked.unpersist()
     return clean.select(*columns)
 
 
 def merge_feed_into_log(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Upsert the loaded feed into the log and store the result as the new log version."""
-    parsed = feed.parse_feed(read_feed(spark, base_dir))
+    # Parsed once, read by the quarantine and the merge.
+    parsed = feed.parse_feed(read_feed(spark, base_dir)).persist()
     store(spark, parsed.filter(~F.col("valid")).select(*TYPED_COLUMNS, "reason"),
           "merge_quarantine", _out(spark, out_root, "merge_quarantine"))
     kept = feed.dedupe_attempts(parsed.filter(F.col("valid")).select(*TYPED_COLUMNS))
     merged = feed.merge_into_log(read_table(spark, base_dir, "attempts"), kept)
-    return store(spark, merged, "merged_log", _out(spark, out_root, "merged_log"))
+    stored = store(spark, merged, "merged_log", _out(spark, out_root, "merged_log"))
+    parsed.unpersist()
+    return stored
 
 
 def feed_late_rows(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
