@@ -117,6 +117,7 @@ def bucketed_prefix(
     *,
     groups: Sequence[str] = (),
     out: str = "before",
+    total: str | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Sum of ``weight_col`` over rows strictly before each row, by ``order_col``.
@@ -125,6 +126,7 @@ def bucketed_prefix(
     spread over ``n_buckets`` buckets per group at approximate quantiles of
     ``order_col``; each bucket is ordered on its own and shifted by the total
     of the buckets before it, so no task sees more than about one bucket.
+    With ``total``, the group's total weight is added under that name.
     """
     groups = list(groups)
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -143,7 +145,8 @@ def bucketed_prefix(
     bucket_window = (Window.partitionBy(*groups).orderBy("_bucket")
                      .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(*groups, "_bucket",
-                            F.coalesce(F.sum("_btotal").over(bucket_window), F.lit(0)).alias("_boffset"))
+                            F.coalesce(F.sum("_btotal").over(bucket_window), F.lit(0)).alias("_boffset"),
+                            F.sum("_btotal").over(Window.partitionBy(*groups)).alias("_gtotal"))
     local_window = (Window.partitionBy(*groups, "_bucket").orderBy(order_col)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = bucketed.withColumn("_local", F.sum(weight_col).over(local_window))
@@ -153,7 +156,9 @@ def bucketed_prefix(
         # At most n_buckets rows.
         joined = local.join(F.broadcast(offsets), ["_bucket"], "inner")
     result = joined.withColumn(out, F.col("_boffset") + F.col("_local") - F.col(weight_col))
-    return result.drop("_bucket", "_boffset", "_local")
+    if total:
+        result = result.withColumnRenamed("_gtotal", total)
+    return result.drop("_bucket", "_boffset", "_local", "_gtotal")
 
 
 def log_positions(log: DataFrame, *, user: str = "user_id", ts: str = "ts",
