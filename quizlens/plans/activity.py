@@ -321,3 +321,126 @@ SELECT subject, count(*)::BIGINT AS n,
             THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS r
 FROM p GROUP BY subject
 """
+
+_RATES = """
+lab AS (SELECT * FROM attempts WHERE answer IS DISTINCT FROM -1),
+u AS (SELECT user_id, count(*) AS n, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS x
+      FROM lab GROUP BY user_id),
+t AS (SELECT tag, count(*) AS n, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS x
+      FROM lab WHERE tag IS NOT NULL GROUP BY tag)
+"""
+
+ENTITY_RATE_HISTOGRAMS_SQL = """
+WITH """ + _RATES + """,
+k AS (
+  SELECT 'user' AS entity, x FROM u
+  UNION ALL SELECT 'item', sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*)
+    FROM lab WHERE item_id IS NOT NULL GROUP BY item_id
+  UNION ALL SELECT 'test', sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*)
+    FROM lab WHERE test_id IS NOT NULL GROUP BY test_id),
+b AS (SELECT entity, CASE WHEN entity = 'user' THEN 30 ELSE 20 END AS nb,
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS a,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS b, avg(x) AS m
+      FROM k GROUP BY entity),
+s AS (SELECT entity, r.range::INT AS bin, nb, a + (r.range - 1) * ((b - a) / nb) AS lo,
+             a + r.range * ((b - a) / nb) AS hi, m
+      FROM b, range(1, 31) r WHERE r.range <= nb)
+SELECT s.entity, s.bin, s.lo, s.hi,
+       (SELECT count(*) FROM k WHERE k.entity = s.entity AND k.x >= s.lo AND (k.x < s.hi OR s.bin = s.nb))::BIGINT
+         AS n_keys,
+       s.m AS mean_rate
+FROM s
+"""
+
+COHORT_RATE_DENSITY_SQL = """
+WITH """ + _RATES + """,
+uq AS (SELECT quantile_cont(n, 0.25) AS q25, quantile_cont(n, 0.75) AS q75 FROM u),
+m AS (
+  SELECT 'user_mean' AS split, CASE WHEN n >= (SELECT avg(n) FROM u) THEN 'high' ELSE 'low' END AS cohort, x FROM u
+  UNION ALL SELECT 'user_quartile', CASE WHEN n < q25 THEN 'low' WHEN n > q75 THEN 'high' ELSE 'mid' END, x
+    FROM u, uq
+  UNION ALL SELECT 'tag_mean', CASE WHEN n >= (SELECT avg(n) FROM t) THEN 'high' ELSE 'low' END, x FROM t),
+b AS (SELECT split, cohort, CASE WHEN split = 'tag_mean' THEN 15 ELSE 20 END AS nb, count(*) AS size,
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS a,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS b
+      FROM m GROUP BY split, cohort),
+s AS (SELECT split, cohort, r.range::INT AS bin, nb, size, a + (r.range - 1) * ((b - a) / nb) AS lo,
+             a + r.range * ((b - a) / nb) AS hi
+      FROM b, range(1, 21) r WHERE r.range <= nb),
+c AS (SELECT s.*, (SELECT count(*) FROM m WHERE m.split = s.split AND m.cohort = s.cohort
+                     AND m.x >= s.lo AND (m.x < s.hi OR s.bin = s.nb))::BIGINT AS n_members FROM s)
+SELECT split, cohort, bin, lo, hi, n_members, n_members / (size * (hi - lo)) AS density FROM c
+"""
+
+_FIT = """
+SELECT subject, count(*)::BIGINT AS n,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_sxy(y, x) / regr_sxx(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0
+            THEN regr_avgy(y, x) - regr_sxy(y, x) / regr_sxx(y, x) * regr_avgx(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0
+            THEN CASE WHEN regr_syy(y, x) <= 0 THEN 1.0
+                      ELSE regr_sxy(y, x) * regr_sxy(y, x) / (regr_sxx(y, x) * regr_syy(y, x)) END END AS r2
+FROM p GROUP BY subject
+"""
+
+COUNT_RATE_TRENDS_SQL = """
+WITH """ + _RATES + """,
+p AS (
+  SELECT 'user' AS subject, n::DOUBLE AS x, x AS y FROM u
+  UNION ALL SELECT 'tag', n::DOUBLE, x FROM t
+  UNION ALL SELECT 'attempt_count', n::DOUBLE, avg(x) FROM u GROUP BY n)
+""" + _FIT
+
+TREND_BAND_SQL = """
+WITH """ + _RATES + """,
+p AS (SELECT 'user' AS subject, n::DOUBLE AS x, x AS y FROM u UNION ALL SELECT 'tag', n::DOUBLE, x FROM t),
+f AS (SELECT subject, count(*) AS n, min(x) AS xmin, max(x) AS xmax, regr_sxx(y, x) AS sxx,
+             regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy, regr_avgx(y, x) AS mx, regr_avgy(y, x) AS my
+      FROM p GROUP BY subject),
+g AS (SELECT f.*, r.range::INT AS j, xmin + r.range * (xmax - xmin) / 99 AS gx FROM f, range(0, 100) r),
+v AS (SELECT subject, j, gx AS x,
+             CASE WHEN n >= 2 AND sxx > 0 THEN my + sxy / sxx * (gx - mx) END AS fit,
+             CASE WHEN n >= 3 AND sxx > 0
+                  THEN sqrt(greatest(syy - sxy * sxy / sxx, 0.0) / (n - 2))
+                       * sqrt(1.0 / n + pow(gx - mx, 2) / sxx) END AS se
+      FROM g)
+SELECT subject, j, x, fit, se, fit - 1.96 * se AS lo, fit + 1.96 * se AS hi FROM v
+"""
+
+DECILE_RATE_HISTOGRAM_SQL = """
+WITH """ + _RATES + """,
+e AS (SELECT quantile_cont(n, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS edges FROM u),
+d AS (SELECT u.*, (1 + len(list_filter(edges[2:10], lambda q: q < u.n)))::INT AS decile FROM u, e),
+sh AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS cnt,
+              quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM u),
+w AS (SELECT *, (hi - lo) / (log2(cnt) + 1) AS sturges, 2.0 * iqr * pow(cnt, -1.0 / 3.0) AS fd FROM sh),
+k AS (SELECT CASE WHEN hi = lo THEN lo - 0.5 ELSE lo END AS a,
+             CASE WHEN hi = lo THEN hi + 0.5 ELSE hi END AS b,
+             CASE WHEN hi = lo THEN 1
+                  ELSE greatest(1, ceil((hi - lo) / CASE WHEN iqr > 0 THEN least(sturges, fd) ELSE sturges END))
+             END::INT AS nb
+      FROM w),
+s AS (SELECT dd.range::INT AS decile, r.range::INT AS bin, nb, a + (r.range - 1) * ((b - a) / nb) AS lo,
+             a + r.range * ((b - a) / nb) AS hi
+      FROM k, range(1, 1000) r, range(1, 11) dd WHERE r.range <= nb)
+SELECT s.decile, s.bin, s.lo, s.hi,
+       (SELECT count(*) FROM d WHERE d.decile = s.decile AND d.x >= s.lo AND (d.x < s.hi OR s.bin = s.nb))::BIGINT
+         AS n_users
+FROM s
+"""
+
+ACTIVITY_RATE_REPORT_SQL = """
+WITH """ + _RATES + """,
+e AS (SELECT quantile_cont(n, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS edges FROM u),
+d AS (SELECT u.*, (1 + len(list_filter(edges[2:10], lambda q: q < u.n)))::INT AS decile FROM u, e),
+dm AS (SELECT list(m ORDER BY s.range) AS decile_means
+       FROM range(1, 11) s LEFT JOIN (SELECT decile, avg(x) AS m FROM d GROUP BY decile) g ON g.decile = s.range),
+f AS (SELECT count(*)::BIGINT AS n_users,
+             CASE WHEN count(*) >= 2 AND stddev_samp(n) > 0 AND stddev_samp(x) > 0
+                  THEN covar_samp(n, x) / (stddev_samp(n) * stddev_samp(x)) END AS r,
+             CASE WHEN count(*) >= 2 AND regr_sxx(x, n) > 0 THEN regr_sxy(x, n) / regr_sxx(x, n) END AS slope,
+             CASE WHEN count(*) >= 2 AND regr_sxx(x, n) > 0
+                  THEN regr_avgy(x, n) - regr_sxy(x, n) / regr_sxx(x, n) * regr_avgx(x, n) END AS intercept
+      FROM u)
+SELECT f.n_users, f.r, f.slope, f.intercept, dm.decile_means FROM f, dm
+"""

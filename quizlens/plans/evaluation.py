@@ -155,3 +155,26 @@ SELECT count(*)::BIGINT AS n_users, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END)::
        avg(CASE WHEN (score >= 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM s
 """
+
+EVALUATE_MODEL_SCORES_SQL = """
+WITH cur AS (
+  SELECT model, user_id, arg_max_null(score, (scored_at, score_id)) AS score
+  FROM model_scores GROUP BY model, user_id),
+lab AS (SELECT user_id, label FROM holdout_labels WHERE label IS NOT NULL),
+nu AS (SELECT count(DISTINCT user_id) AS n_users FROM lab),
+s AS (SELECT c.model, c.score, l.label FROM cur c JOIN lab l ON c.user_id = l.user_id WHERE c.score IS NOT NULL),
+pairs AS (
+  SELECT p.model,
+         sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END) AS wins
+  FROM s p JOIN s n ON p.model = n.model AND p.label = 1 AND n.label = 0 GROUP BY p.model),
+cnt AS (SELECT model, count(*) AS n, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS n_pos,
+               avg(CASE WHEN (score >= 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) AS acc
+        FROM s GROUP BY model),
+models AS (SELECT DISTINCT model FROM model_scores)
+SELECT m.model, nu.n_users::BIGINT AS n_users, coalesce(cnt.n, 0)::BIGINT AS n_scored,
+       CASE WHEN cnt.n_pos > 0 AND cnt.n_pos < cnt.n
+            THEN coalesce(pairs.wins, 0) / (cnt.n_pos * (cnt.n - cnt.n_pos)) END AS auroc,
+       cnt.acc AS accuracy,
+       CASE WHEN nu.n_users > 0 THEN coalesce(cnt.n, 0) / nu.n_users END AS coverage
+FROM models m CROSS JOIN nu LEFT JOIN cnt ON m.model = cnt.model LEFT JOIN pairs ON m.model = pairs.model
+"""

@@ -247,3 +247,54 @@ SELECT o.row_id, o.user_id, o.item_id, o.tag, prior_n::BIGINT AS prior_n, prior_
        elapsed, i.item_rate
 FROM o LEFT JOIN i ON o.item_id = i.item_id WHERE o.answer = -1
 """
+
+_GAPS = """
+  SELECT *, coalesce((epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id
+                      ORDER BY ts ASC NULLS LAST, row_id))) / 1e6, 0) AS time
+  FROM {rows}
+"""
+
+TIME_FEATURES_SQL = """
+WITH e AS (""" + _GAPS.format(rows="attempts") + """),
+q AS (SELECT quantile_cont(time, [0.0, 0.25, 0.5, 0.75, 1.0]) AS edges FROM e WHERE time > 5)
+SELECT row_id, time,
+       (CASE WHEN time <= 5 THEN 0 ELSE 1 + len(list_filter(edges[2:4], lambda x: x < e.time)) END)::INT
+         AS time_class
+FROM e, q
+"""
+
+_LEVELS = """
+u AS (SELECT user_id, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS user_lvl
+      FROM r GROUP BY user_id),
+s AS (SELECT test_id, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS sr
+      FROM r WHERE test_id IS NOT NULL GROUP BY test_id),
+se AS (SELECT quantile_cont(sr, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS edges FROM s),
+c AS (SELECT test_id, (1 + len(list_filter(edges[2:5], lambda x: x < s.sr)))::INT AS test_lvl_cat FROM s, se)
+"""
+
+LEVEL_FEATURES_SQL = """
+WITH r AS (SELECT * FROM attempts WHERE answer IS DISTINCT FROM -1),
+""" + _LEVELS + """
+SELECT r.row_id, u.user_lvl, c.test_lvl_cat
+FROM r JOIN u ON r.user_id = u.user_id LEFT JOIN c ON r.test_id = c.test_id
+"""
+
+BUILD_FEATURE_TABLE_SQL = """
+WITH r AS (SELECT * FROM attempts WHERE answer IS DISTINCT FROM -1),
+t AS (""" + _GAPS.format(rows="r") + """),
+tq AS (SELECT quantile_cont(time, [0.0, 0.25, 0.5, 0.75, 1.0]) AS edges FROM t WHERE time > 5),
+tc AS (SELECT row_id, time,
+              (CASE WHEN time <= 5 THEN 0 ELSE 1 + len(list_filter(edges[2:4], lambda x: x < t.time)) END)::INT
+                AS time_class
+       FROM t, tq),
+""" + _LEVELS + """,
+rt AS (SELECT row_id,
+              CASE WHEN item_id IS NULL THEN NULL
+                   WHEN row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts ASC NULLS LAST, row_id) > 1
+                   THEN 1 ELSE 0 END::INT AS retry
+       FROM r)
+SELECT r.row_id, r.user_id, r.item_id, r.test_id, r.answer, r.ts, r.tag, tc.time, tc.time_class,
+       u.user_lvl, c.test_lvl_cat, (isodow(r.ts) - 1)::INT AS wday, month(r.ts)::INT AS month, rt.retry
+FROM r JOIN tc ON r.row_id = tc.row_id JOIN u ON r.user_id = u.user_id
+     LEFT JOIN c ON r.test_id = c.test_id JOIN rt ON r.row_id = rt.row_id
+"""

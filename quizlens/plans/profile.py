@@ -206,3 +206,22 @@ SELECT count(*)::BIGINT AS n_rows, count(DISTINCT t.user_id)::BIGINT AS n_users,
          / nullif(sum(CASE WHEN answer IS DISTINCT FROM -1 THEN 1 ELSE 0 END), 0) AS rate_percent
 FROM test_attempts t
 """
+
+
+# Columns of the profiled tables, in table order.
+_PROFILED_COLUMNS = {
+    "attempts": ["row_id", "user_id", "item_id", "test_id", "answer", "ts", "tag"],
+    "test_attempts": ["row_id", "user_id", "item_id", "test_id", "answer", "ts", "tag"],
+    "feature_rows": ["row_id", "user_id", "item_id", "test_id", "answer", "tag", "time", "time_class",
+                     "user_lvl", "test_lvl_cat", "wday", "month", "retry"],
+    "model_scores": ["score_id", "model", "user_id", "score", "scored_at"],
+    "attempt_feed": ["feed_id", "received_at", "user_code", "item_code", "test_code", "answer_code",
+                     "event_time", "tag_code"],
+}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*)::BIGINT AS n_rows, "
+    f"(count(*) - count({column}))::BIGINT AS n_null, "
+    f"CASE WHEN count(*) > 0 THEN (count(*) - count({column})) / count(*) END AS null_rate FROM {table}"
+    for table, columns in _PROFILED_COLUMNS.items() for column in columns
+)

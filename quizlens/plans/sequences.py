@@ -262,3 +262,43 @@ WHERE position BETWEEN greatest(n // 2 - 5, 0) AND least(n // 2 + 4, n - 1)
 
 MEDIAN_USERS_BY_COUNT_SQL = _BAND.format(col="n_attempts")
 MEDIAN_USERS_BY_RATE_SQL = _BAND.format(col="answer_rate")
+
+_USERS = """
+lab AS (SELECT * FROM attempts WHERE answer IS DISTINCT FROM -1),
+u AS (SELECT user_id, count(*) AS n, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS r
+      FROM lab GROUP BY user_id),
+curve AS (
+  SELECT row_id, user_id, row_number() OVER w AS seq,
+         (sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) OVER w)::DOUBLE / row_number() OVER w AS cum_rate,
+         count(answer) OVER w70 AS k70, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) OVER w70 AS c70,
+         count(answer) OVER w100 AS k100, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) OVER w100 AS c100,
+         count(answer) OVER w120 AS k120, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) OVER w120 AS c120
+  FROM lab
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts ASC NULLS LAST, row_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w70 AS (PARTITION BY user_id ORDER BY ts ASC NULLS LAST, row_id ROWS BETWEEN 69 PRECEDING AND CURRENT ROW),
+         w100 AS (PARTITION BY user_id ORDER BY ts ASC NULLS LAST, row_id ROWS BETWEEN 99 PRECEDING AND CURRENT ROW),
+         w120 AS (PARTITION BY user_id ORDER BY ts ASC NULLS LAST, row_id ROWS BETWEEN 119 PRECEDING AND CURRENT ROW))
+"""
+
+MEDIAN_COHORT_CURVES_SQL = """
+WITH """ + _USERS + """,
+bc AS (SELECT user_id, row_number() OVER (ORDER BY n, user_id) - 1 AS p, count(*) OVER () AS cnt FROM u),
+br AS (SELECT user_id, row_number() OVER (ORDER BY r, user_id) - 1 AS p, count(*) OVER () AS cnt FROM u),
+ch AS (SELECT 'by_count' AS cohort, user_id FROM bc
+         WHERE p BETWEEN greatest(cnt // 2 - 5, 0) AND least(cnt // 2 + 4, cnt - 1)
+       UNION ALL SELECT 'by_rate', user_id FROM br
+         WHERE p BETWEEN greatest(cnt // 2 - 5, 0) AND least(cnt // 2 + 4, cnt - 1))
+SELECT ch.cohort, c.user_id, c.row_id, c.seq, c.cum_rate FROM curve c JOIN ch ON c.user_id = ch.user_id
+"""
+
+TOP_USER_ROLLING_CURVES_SQL = """
+WITH """ + _USERS + """,
+top AS (SELECT user_id, row_number() OVER (ORDER BY n DESC, user_id)::INT AS rank FROM u
+        ORDER BY rank LIMIT 9)
+SELECT top.rank, c.user_id, c.row_id, c.seq, c.cum_rate,
+       CASE WHEN c.seq >= 70 AND c.k70 = 70 THEN c.c70 / 70.0 END AS rate_70,
+       CASE WHEN c.seq >= 100 AND c.k100 = 100 THEN c.c100 / 100.0 END AS rate_100,
+       CASE WHEN c.seq >= 120 AND c.k120 = 120 THEN c.c120 / 120.0 END AS rate_120
+FROM curve c JOIN top ON c.user_id = top.user_id
+"""

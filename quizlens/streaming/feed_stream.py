@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quizlens.operators import feed
+from quizlens.plans import ingestion as ingestion_sql
 from quizlens.plans.ingestion import TYPED_COLUMNS, late_rows
 from quizlens.session import new_job_folder
 from quizlens.sources.store import read_latest, write_version
@@ -224,3 +225,28 @@ def stream_merge_feed_into_log(spark: SparkSession, base_dir: str, out_root: str
         write_version(read_table(spark, base_dir, "attempts"), job.table("base_log"))
     _run_to_end(spark, base_dir, job)
     return stored_log(spark, job)
+
+
+# Reference SQL: the final results of the streams, stated over the whole feed.
+STREAM_ATTEMPT_FEED_SQL = ingestion_sql.INGEST_ATTEMPT_FEED_SQL
+
+STREAM_MERGE_FEED_INTO_LOG_SQL = ingestion_sql.MERGE_FEED_INTO_LOG_SQL
+
+_KEPT = ingestion_sql._PARSED + """
+, k AS (SELECT min(feed_id) AS feed_id, arg_min(received_at, feed_id) AS received_at,
+               user_id, item_id, test_id, answer, ts::TIMESTAMP AS ts, tag
+        FROM v WHERE valid GROUP BY user_id, item_id, test_id, answer, ts, tag)
+"""
+
+STREAMING_USER_RATES_SQL = _KEPT + """
+SELECT user_id, count(*)::BIGINT AS n_attempts, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::BIGINT AS n_correct,
+       sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) / count(*) AS answer_rate, max(ts) AS last_ts
+FROM k GROUP BY user_id
+"""
+
+HOURLY_FEED_WINDOWS_SQL = _KEPT + """
+SELECT date_trunc('hour', ts) AS window_start, count(*)::BIGINT AS n_rows,
+       count(DISTINCT user_id)::BIGINT AS n_users,
+       sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) / count(*) AS answer_rate
+FROM k WHERE epoch_us(received_at) - epoch_us(ts) <= 86400000000 GROUP BY 1
+"""

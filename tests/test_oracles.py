@@ -11,6 +11,7 @@ import pytest
 from conftest import data_dir, duck_for
 from helpers import assert_same_rows
 from quizlens.plans import activity, evaluation, features, ingestion, profile, sequences
+from quizlens.streaming import feed_stream
 
 CASES = [
     (profile.user_stats, profile.USER_STATS_SQL),
@@ -24,6 +25,7 @@ CASES = [
     (profile.id_consistency, profile.ID_CONSISTENCY_SQL),
     (profile.sheet_id_middles, profile.SHEET_ID_MIDDLES_SQL),
     (profile.test_log_profile, profile.TEST_LOG_PROFILE_SQL),
+    (profile.null_profile, profile.NULL_PROFILE_SQL),
     (activity.user_cohort_by_mean, activity.USER_COHORT_BY_MEAN_SQL),
     (activity.user_cohort_by_quartiles, activity.USER_COHORT_BY_QUARTILES_SQL),
     (activity.attempt_count_deciles, activity.ATTEMPT_COUNT_DECILES_SQL),
@@ -33,6 +35,12 @@ CASES = [
     (activity.attempts_per_user_histogram, activity.ATTEMPTS_PER_USER_HISTOGRAM_SQL),
     (activity.time_class_histogram, activity.TIME_CLASS_HISTOGRAM_SQL),
     (activity.count_rate_correlation, activity.COUNT_RATE_CORRELATION_SQL),
+    (activity.entity_rate_histograms, activity.ENTITY_RATE_HISTOGRAMS_SQL),
+    (activity.cohort_rate_density, activity.COHORT_RATE_DENSITY_SQL),
+    (activity.decile_rate_histogram, activity.DECILE_RATE_HISTOGRAM_SQL),
+    (activity.count_rate_trends, activity.COUNT_RATE_TRENDS_SQL),
+    (activity.trend_band, activity.TREND_BAND_SQL),
+    (activity.activity_rate_report, activity.ACTIVITY_RATE_REPORT_SQL),
     (sequences.running_totals, sequences.RUNNING_TOTALS_SQL),
     (sequences.learning_curves, sequences.LEARNING_CURVES_SQL),
     (sequences.rolling_rate, sequences.ROLLING_RATE_SQL),
@@ -45,8 +53,13 @@ CASES = [
     (sequences.top_active_users, sequences.TOP_ACTIVE_USERS_SQL),
     (sequences.median_users_by_count, sequences.MEDIAN_USERS_BY_COUNT_SQL),
     (sequences.median_users_by_rate, sequences.MEDIAN_USERS_BY_RATE_SQL),
+    (sequences.median_cohort_curves, sequences.MEDIAN_COHORT_CURVES_SQL),
+    (sequences.top_user_rolling_curves, sequences.TOP_USER_ROLLING_CURVES_SQL),
     (features.calendar_features, features.CALENDAR_FEATURES_SQL),
     (features.retry_flag, features.RETRY_FLAG_SQL),
+    (features.time_features, features.TIME_FEATURES_SQL),
+    (features.level_features, features.LEVEL_FEATURES_SQL),
+    (features.build_feature_table, features.BUILD_FEATURE_TABLE_SQL),
     (features.combine_splits, features.COMBINE_SPLITS_SQL),
     (features.memory_features, features.MEMORY_FEATURES_SQL),
     (features.holdout_feature_rows, features.HOLDOUT_FEATURE_ROWS_SQL),
@@ -58,6 +71,7 @@ CASES = [
     (evaluation.latest_model_scores, evaluation.LATEST_MODEL_SCORES_SQL),
     (evaluation.auroc, evaluation.AUROC_SQL),
     (evaluation.accuracy, evaluation.ACCURACY_SQL),
+    (evaluation.evaluate_model_scores, evaluation.EVALUATE_MODEL_SCORES_SQL),
     (evaluation.ensemble_submission, evaluation.ENSEMBLE_SUBMISSION_SQL),
     (evaluation.rule_based_scores, evaluation.RULE_BASED_SCORES_SQL),
     (evaluation.validation_auroc, evaluation.VALIDATION_AUROC_SQL),
@@ -68,6 +82,10 @@ CASES = [
     (ingestion.merge_feed_into_log, ingestion.MERGE_FEED_INTO_LOG_SQL),
     (ingestion.holdout_last, ingestion.HOLDOUT_LAST_SQL),
     (ingestion.entity_summary_tables, ingestion.ENTITY_SUMMARY_TABLES_SQL),
+    (feed_stream.stream_attempt_feed, feed_stream.STREAM_ATTEMPT_FEED_SQL),
+    (feed_stream.streaming_user_rates, feed_stream.STREAMING_USER_RATES_SQL),
+    (feed_stream.hourly_feed_windows, feed_stream.HOURLY_FEED_WINDOWS_SQL),
+    (feed_stream.stream_merge_feed_into_log, feed_stream.STREAM_MERGE_FEED_INTO_LOG_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
