@@ -58,8 +58,11 @@ def elapsed_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequence.elapsed_seconds(_log(spark, base_dir)).select("row_id", "user_id", "ts", "elapsed")
 
 
-def _elapsed_points(log: DataFrame, min_support: int) -> DataFrame:
+def _elapsed_points(log: DataFrame, min_support: int, bucket_seconds: float | None = None) -> DataFrame:
     gaps = drop_hidden(sequence.elapsed_seconds(log))
+    if bucket_seconds:
+        # Coarser points: each gap falls to the start of its bucket.
+        gaps = gaps.withColumn("elapsed", F.floor(F.col("elapsed") / bucket_seconds) * float(bucket_seconds))
     return (gaps.groupBy("elapsed")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  (F.sum(F.when(F.col("answer") == 1, 1).otherwise(0)).cast("double")
@@ -67,14 +70,20 @@ def _elapsed_points(log: DataFrame, min_support: int) -> DataFrame:
             .filter(F.col("n_rows") > min_support))
 
 
-def rate_by_elapsed(spark: SparkSession, base_dir: str, min_support: int = 100) -> DataFrame:
-    """Answer rate per exact gap before an attempt, for gaps seen more than ``min_support`` times."""
-    return _elapsed_points(_log(spark, base_dir), min_support)
+def rate_by_elapsed(spark: SparkSession, base_dir: str, min_support: int = 100,
+                    bucket_seconds: float | None = None) -> DataFrame:
+    """Answer rate per exact gap before an attempt, for gaps seen more than ``min_support`` times.
 
+    With ``bucket_seconds``, gaps are grouped into buckets of that width first
+    (useful when times carry sub-second precision and exact gaps rarely repeat).
+    """
+    return _elapsed_points(_log(spark, base_dir), min_support, bucket_seconds)
 
-def elapsed_trend(spark: SparkSession, base_dir: str, min_support: int = 100) -> DataFrame:
+
+def elapsed_trend(spark: SparkSession, base_dir: str, min_support: int = 100,
+                  bucket_seconds: float | None = None) -> DataFrame:
     """Linear trend of answer rate on the gap, without the largest well-supported gap."""
-    points = _elapsed_points(_log(spark, base_dir), min_support)
+    points = _elapsed_points(_log(spark, base_dir), min_support, bucket_seconds)
     largest = points.agg(F.max("elapsed").alias("_top"))
     kept = points.crossJoin(F.broadcast(largest)).filter(F.col("elapsed") < F.col("_top"))
     return trend.linear_fit(kept, "elapsed", "answer_rate").select("n", "slope", "intercept", "r2")
