@@ -134,3 +134,28 @@ def last_rows(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> DataFram
     return (log.filter(F.col("ts").isNotNull())
             .groupBy(*keys).agg(F.max(order_struct()).alias("_last"))
             .select(*keys, F.col("_last.row_id").alias("last_row_id")))
+
+
+def sequence_segments(log: DataFrame, *, keys: Sequence[str] = ("user_id",),
+                      segment_length: int = 500) -> DataFrame:
+    """Each learner's history as ordered arrays, cut into segments of ``segment_length`` rows.
+
+    One row per (keys, segment): ``items``, ``tags`` and ``answers`` in user
+    order, with every row kept (repeats, NULLs as NULL elements, hidden -1
+    answers), ``first_seq`` (the position of the first element) and ``n``.
+    Concatenating a learner's segments in order gives the whole history, and
+    no row holds more than ``segment_length`` attempts, however active the
+    learner.
+    """
+    keys = list(keys)
+    numbered = ordered_prefix(log, keys).withColumn(
+        "segment", F.floor((F.col("seq") - 1) / segment_length).cast("long"))
+    grouped = numbered.groupBy(*keys, "segment").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "item_id", "tag", "answer"))).alias("_rows"))
+    return grouped.select(
+        *keys, "segment",
+        F.col("_rows")[0]["seq"].alias("first_seq"),
+        F.size("_rows").cast("long").alias("n"),
+        F.transform("_rows", lambda r: r["item_id"]).alias("items"),
+        F.transform("_rows", lambda r: r["tag"]).alias("tags"),
+        F.transform("_rows", lambda r: r["answer"]).alias("answers"))

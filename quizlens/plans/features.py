@@ -298,3 +298,19 @@ SELECT r.row_id, r.user_id, r.item_id, r.test_id, r.answer, r.ts, r.tag, tc.time
 FROM r JOIN tc ON r.row_id = tc.row_id JOIN u ON r.user_id = u.user_id
      LEFT JOIN c ON r.test_id = c.test_id JOIN rt ON r.row_id = rt.row_id
 """
+
+
+def user_sequence_segments(spark: SparkSession, base_dir: str, segment_length: int = 500) -> DataFrame:
+    """Both logs as per-learner sequences of items, tags and answers, in bounded segments."""
+    segments = sequence.sequence_segments(combined_log(spark, base_dir), keys=("split", "user_id"),
+                                          segment_length=segment_length)
+    return segments.select("split", "user_id", "segment", "first_seq", "n", "items", "tags", "answers")
+
+
+USER_SEQUENCE_SEGMENTS_SQL = """
+WITH c AS (SELECT *, 'train' AS split FROM attempts UNION ALL SELECT *, 'test' AS split FROM test_attempts),
+o AS (SELECT *, row_number() OVER (PARTITION BY split, user_id ORDER BY ts ASC NULLS LAST, row_id) AS seq FROM c)
+SELECT split, user_id, (seq - 1) // 500 AS segment, min(seq) AS first_seq, count(*)::BIGINT AS n,
+       list(item_id ORDER BY seq) AS items, list(tag ORDER BY seq) AS tags, list(answer ORDER BY seq) AS answers
+FROM o GROUP BY split, user_id, (seq - 1) // 500
+"""

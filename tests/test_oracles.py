@@ -63,6 +63,7 @@ CASES = [
     (features.combine_splits, features.COMBINE_SPLITS_SQL),
     (features.memory_features, features.MEMORY_FEATURES_SQL),
     (features.holdout_feature_rows, features.HOLDOUT_FEATURE_ROWS_SQL),
+    (features.user_sequence_segments, features.USER_SEQUENCE_SEGMENTS_SQL),
     (features.rate_by_feature, features.RATE_BY_FEATURE_SQL),
     (features.retry_value_counts, features.RETRY_VALUE_COUNTS_SQL),
     (features.rate_by_level_quintile, features.RATE_BY_LEVEL_QUINTILE_SQL),
