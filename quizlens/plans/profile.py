@@ -225,3 +225,39 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"CASE WHEN count(*) > 0 THEN (count(*) - count({column})) / count(*) END AS null_rate FROM {table}"
     for table, columns in _PROFILED_COLUMNS.items() for column in columns
 )
+
+
+def item_difficulty_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer rate of every question per calendar month, with the change since its previous month.
+
+    Hidden rows, rows without an item and rows without a time are left out.
+    ``prev_rate`` is the rate in the item's previous month with attempts
+    (NULL for its first month) and ``change = answer_rate - prev_rate``.
+    The window runs over the per-month summary, at most one row per month
+    and item, so even a very popular item is a tiny window partition.
+    """
+    from pyspark.sql import Window
+
+    log = attempts(spark, base_dir)
+    rows = (log.filter(~F.col("answer").eqNullSafe(-1) & F.col("item_id").isNotNull() & F.col("ts").isNotNull())
+            .withColumn("month_start", F.trunc(F.to_date("ts"), "month")))
+    monthly = rows.groupBy("item_id", "month_start").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        (F.sum(F.when(F.col("answer") == 1, 1).otherwise(0)).cast("double") / F.count(F.lit(1))).alias("answer_rate"))
+    previous = F.lag("answer_rate").over(Window.partitionBy("item_id").orderBy("month_start"))
+    return (monthly.withColumn("prev_rate", previous)
+            .withColumn("change", F.col("answer_rate") - F.col("prev_rate"))
+            .select("item_id", "month_start", "n_attempts", "answer_rate", "prev_rate", "change"))
+
+
+ITEM_DIFFICULTY_DRIFT_SQL = """
+WITH m AS (
+  SELECT item_id, CAST(date_trunc('month', ts) AS DATE) AS month_start, count(*)::BIGINT AS n_attempts,
+         sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS answer_rate
+  FROM attempts WHERE answer IS DISTINCT FROM -1 AND item_id IS NOT NULL AND ts IS NOT NULL
+  GROUP BY 1, 2)
+SELECT item_id, month_start, n_attempts, answer_rate,
+       lag(answer_rate) OVER (PARTITION BY item_id ORDER BY month_start) AS prev_rate,
+       answer_rate - lag(answer_rate) OVER (PARTITION BY item_id ORDER BY month_start) AS change
+FROM m
+"""

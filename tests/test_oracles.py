@@ -26,6 +26,7 @@ CASES = [
     (profile.sheet_id_middles, profile.SHEET_ID_MIDDLES_SQL),
     (profile.test_log_profile, profile.TEST_LOG_PROFILE_SQL),
     (profile.null_profile, profile.NULL_PROFILE_SQL),
+    (profile.item_difficulty_drift, profile.ITEM_DIFFICULTY_DRIFT_SQL),
     (activity.user_cohort_by_mean, activity.USER_COHORT_BY_MEAN_SQL),
     (activity.user_cohort_by_quartiles, activity.USER_COHORT_BY_QUARTILES_SQL),
     (activity.attempt_count_deciles, activity.ATTEMPT_COUNT_DECILES_SQL),
