@@ -36,12 +36,11 @@ def range_bounds(df: DataFrame, x: str, bins: int | Column, *,
                   F.avg(F.col(x).cast("double")).alias("_mean"),
                   F.count(F.lit(1)).alias("_count")))
     constant = F.col("_min") == F.col("_max")
-    return (stats
-            .withColumn("_a", F.when(constant, F.col("_min") - 0.5).otherwise(F.col("_min")))
-            .withColumn("_b", F.when(constant, F.col("_max") + 0.5).otherwise(F.col("_max")))
-            .withColumn("_n", _as_col(bins).cast("int"))
-            .withColumn("_w", (F.col("_b") - F.col("_a")) / F.col("_n"))
-            .drop("_min", "_max"))
+    a = F.when(constant, F.col("_min") - 0.5).otherwise(F.col("_min"))
+    b = F.when(constant, F.col("_max") + 0.5).otherwise(F.col("_max"))
+    n = _as_col(bins).cast("int")
+    return stats.select(*groups, "_mean", "_count", a.alias("_a"), b.alias("_b"), n.alias("_n"),
+                        ((b - a) / n).alias("_w"))
 
 
 def edge(i: Column) -> Column:

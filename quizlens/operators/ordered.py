@@ -67,17 +67,16 @@ def ordered_prefix(
         .otherwise(F.floor(epoch_seconds(ts) / F.lit(chunk_seconds)))
         .cast("long")
     )
-    base = df.withColumn("_chunk", chunk)
-    for name, expr in sums.items():
-        base = base.withColumn(f"_v_{name}", expr.cast("long"))
+    base = df.select("*", chunk.alias("_chunk"),
+                     *[expr.cast("long").alias(f"_v_{name}") for name, expr in sums.items()])
 
     local_window = Window.partitionBy(*keys, "_chunk").orderBy(*user_order(ts, row_id))
     running = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = base.withColumn("_lseq", F.row_number().over(local_window))
-    for name in sums:
-        local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(running))
+    local_cols = [F.row_number().over(local_window).alias("_lseq")]
+    local_cols += [F.sum(f"_v_{name}").over(running).alias(f"_l_{name}") for name in sums]
     if with_prev_ts:
-        local = local.withColumn("_lprev", F.lag(ts).over(local_window))
+        local_cols.append(F.lag(ts).over(local_window).alias("_lprev"))
+    local = base.select("*", *local_cols)
 
     totals_aggs = [F.count(F.lit(1)).alias("_cn")]
     totals_aggs += [F.sum(f"_v_{name}").alias(f"_cs_{name}") for name in sums]
@@ -100,14 +99,12 @@ def ordered_prefix(
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
     joined = local.join(offsets, cond, "inner")
 
-    out = joined.withColumn("seq", (F.col("_on") + F.col("_lseq")).cast("long"))
-    for name in sums:
-        out = out.withColumn(name, (F.col(f"_o_{name}") + F.col(f"_l_{name}")).cast("long"))
+    out_cols = [F.col(c) for c in df.columns]
+    out_cols.append((F.col("_on") + F.col("_lseq")).cast("long").alias("seq"))
+    out_cols += [(F.col(f"_o_{name}") + F.col(f"_l_{name}")).cast("long").alias(name) for name in sums]
     if with_prev_ts:
-        out = out.withColumn(
-            "prev_ts", F.when(F.col("_lseq") == 1, F.col("_oprev")).otherwise(F.col("_lprev")))
-    helper = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*helper)
+        out_cols.append(F.when(F.col("_lseq") == 1, F.col("_oprev")).otherwise(F.col("_lprev")).alias("prev_ts"))
+    return joined.select(*out_cols)
 
 
 def bucketed_prefix(
@@ -137,9 +134,9 @@ def bucketed_prefix(
     else:
         # One row with n_buckets - 1 values: a proven-small broadcast.
         with_bounds = df.crossJoin(F.broadcast(bounds))
-    bucketed = (with_bounds
-                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
-                .drop("_bounds"))
+    bucketed = with_bounds.select(
+        *[F.col(c) for c in df.columns],
+        F.size(F.filter("_bounds", lambda b: b < F.col(order_col))).alias("_bucket"))
 
     totals = bucketed.groupBy(*groups, "_bucket").agg(F.sum(weight_col).alias("_btotal"))
     bucket_window = (Window.partitionBy(*groups).orderBy("_bucket")
@@ -149,16 +146,17 @@ def bucketed_prefix(
                             F.sum("_btotal").over(Window.partitionBy(*groups)).alias("_gtotal"))
     local_window = (Window.partitionBy(*groups, "_bucket").orderBy(order_col)
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = bucketed.withColumn("_local", F.sum(weight_col).over(local_window))
+    local = bucketed.select("*", F.sum(weight_col).over(local_window).alias("_local"))
     if groups:
         joined = local.join(offsets, [*groups, "_bucket"], "inner")
     else:
         # At most n_buckets rows.
         joined = local.join(F.broadcast(offsets), ["_bucket"], "inner")
-    result = joined.withColumn(out, F.col("_boffset") + F.col("_local") - F.col(weight_col))
+    out_cols = [F.col(c) for c in df.columns]
+    out_cols.append((F.col("_boffset") + F.col("_local") - F.col(weight_col)).alias(out))
     if total:
-        result = result.withColumnRenamed("_gtotal", total)
-    return result.drop("_bucket", "_boffset", "_local", "_gtotal")
+        out_cols.append(F.col("_gtotal").alias(total))
+    return joined.select(*out_cols)
 
 
 def log_positions(log: DataFrame, *, user: str = "user_id", ts: str = "ts",
