@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlens.functions.columns import (
@@ -42,34 +42,45 @@ def rolling_rate(log: DataFrame, windows: Sequence[int] = (70, 100, 120)) -> Dat
     ``rate_w`` is NULL until the learner has ``w`` attempts, and when the
     frame holds a NULL answer.  Besides ``rate_w`` the result keeps ``seq``,
     ``cum_correct`` and ``cum_rate``.
+
+    ``rate_w`` is a difference of running sums: the sums at this row minus
+    those ``w`` rows earlier.  Each row sends its own record under key
+    (learner, seq) and its running sums under keys (learner, seq + w); one
+    aggregation on that key brings every row together with the sums it
+    needs.  Groups hold at most ``1 + len(windows)`` entries, and the
+    running sums are computed once.
     """
     windows = [int(w) for w in windows]
     base = ordered_prefix(drop_hidden(log), ["user_id"], {
         "cum_correct": correct_flag(),
         "cum_missing": F.when(F.col("answer").isNull(), 1).otherwise(0),
     })
-    base = base.withColumn("cum_rate", F.col("cum_correct") / F.col("seq"))
-    # Each row publishes its running sums to the rows w positions later.
-    published = (base
-                 .select("user_id", "seq", "cum_correct", "cum_missing",
-                         F.explode(F.array(*[F.lit(w) for w in windows])).alias("_w"))
-                 .withColumn("_target", F.col("seq") + F.col("_w"))
-                 .groupBy(F.col("user_id").alias("_u"), F.col("_target"))
-                 .agg(*[F.max(F.when(F.col("_w") == w, F.col("cum_correct"))).alias(f"_c{w}")
-                        for w in windows],
-                      *[F.max(F.when(F.col("_w") == w, F.col("cum_missing"))).alias(f"_m{w}")
-                        for w in windows]))
-    joined = base.join(published, (F.col("user_id") == F.col("_u")) & (F.col("seq") == F.col("_target")),
-                       "left")
+    base = base.select("*", (F.col("cum_correct") / F.col("seq")).alias("cum_rate"))
+    row_struct = F.struct(*[F.col(c) for c in base.columns])
+    row_type = base.select(row_struct.alias("r")).schema["r"].dataType
+    entries = [F.struct(F.col("seq").alias("_key"), F.lit(0).alias("_w"), row_struct.alias("_row"),
+                        F.lit(None).cast("long").alias("_c"), F.lit(None).cast("long").alias("_m"))]
+    entries += [F.struct((F.col("seq") + w).alias("_key"), F.lit(w).alias("_w"),
+                         F.lit(None).cast(row_type).alias("_row"),
+                         F.col("cum_correct").alias("_c"), F.col("cum_missing").alias("_m"))
+                for w in windows]
+    sent = base.select(F.col("user_id").alias("_u"), F.explode(F.array(*entries)).alias("_e")).select(
+        "_u", "_e.*")
+    # A window over (learner, key) gathers each group without a map-side
+    # pre-aggregation: keys are nearly unique, so there is nothing to combine.
+    meet = Window.partitionBy("_u", "_key")
+    met = (sent.select("_w", "_row",
+                       *[F.max(F.when(F.col("_w") == w, F.col("_c"))).over(meet).alias(f"_c{w}") for w in windows],
+                       *[F.max(F.when(F.col("_w") == w, F.col("_m"))).over(meet).alias(f"_m{w}") for w in windows])
+           .filter(F.col("_w") == 0))
+    rates = []
     for w in windows:
-        full = F.col("seq") >= w
-        clean = (F.col("cum_missing") - F.coalesce(F.col(f"_m{w}"), F.lit(0))) == 0
-        joined = joined.withColumn(
-            f"rate_{w}",
-            F.when(full & clean,
-                   (F.col("cum_correct") - F.coalesce(F.col(f"_c{w}"), F.lit(0))).cast("double") / w))
-    return joined.drop("_u", "_target", *[f"_c{w}" for w in windows], *[f"_m{w}" for w in windows],
-                       "cum_missing")
+        full = F.col("_row.seq") >= w
+        clean = (F.col("_row.cum_missing") - F.coalesce(F.col(f"_m{w}"), F.lit(0))) == 0
+        rates.append(F.when(full & clean, (F.col("_row.cum_correct") - F.coalesce(F.col(f"_c{w}"), F.lit(0)))
+                            .cast("double") / w).alias(f"rate_{w}"))
+    keep = [c for c in base.columns if c != "cum_missing"]
+    return met.select(*[F.col(f"_row.{c}").alias(c) for c in keep], *rates)
 
 
 def elapsed_seconds(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -79,14 +90,16 @@ def elapsed_seconds(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> Da
     return ordered.withColumn("elapsed", F.coalesce(gap, F.lit(0.0))).drop("prev_ts")
 
 
-def retry_flag(log: DataFrame) -> DataFrame:
+def retry_flag(log: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """``retry`` = 1 when the learner attempted the same item earlier, 0 on the first attempt.
 
     The first attempt of each (learner, item) is found with a ``min``
     aggregation (map-side combined, so hot learners are pre-aggregated) and
     joined back on the unique ``row_id``.  NULL items get a NULL flag.
+    ``source`` (default ``log``) is the log the first attempts are taken
+    from, when ``log`` is that log with extra columns already computed.
     """
-    firsts = (log.filter(F.col("item_id").isNotNull())
+    firsts = ((source if source is not None else log).filter(F.col("item_id").isNotNull())
               .groupBy("user_id", "item_id")
               .agg(F.min(order_struct()).alias("_first"))
               .select(F.col("_first.row_id").alias("_first_row")))
@@ -102,31 +115,25 @@ def memory_features(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> Da
 
     Counted over earlier rows only, and only answers 0 or 1, per learner
     (``prior_*``) and per learner and tag (``prior_tag_*``; NULL for a NULL
-    tag).  A row's own answer never affects its own features.
+    tag).  A row's own answer never affects its own features.  The two
+    running sums are chained (the second runs on the output of the first),
+    so no join is needed to bring them together.
     """
     keys = list(keys)
-    sums = {"mem_cum_n": answered_flag(), "mem_cum_c": correct_flag()}
-    per_user = ordered_prefix(log, keys, sums)
-    per_user = (per_user
-                .withColumn("prior_n", F.col("mem_cum_n") - answered_flag())
-                .withColumn("prior_correct", F.col("mem_cum_c") - correct_flag())
-                .withColumn("prior_rate", F.when(F.col("prior_n") > 0,
-                                                 F.col("prior_correct") / F.col("prior_n")))
-                .drop("mem_cum_n", "mem_cum_c", "seq"))
-    with_tag = per_user.filter(F.col("tag").isNotNull())
-    per_tag = ordered_prefix(with_tag, [*keys, "tag"], sums)
-    per_tag = per_tag.select(
-        F.col("row_id").alias("_rid"), *[F.col(k).alias(f"_k_{k}") for k in keys],
-        (F.col("mem_cum_n") - answered_flag()).alias("prior_tag_n"),
-        (F.col("mem_cum_c") - correct_flag()).alias("prior_tag_correct"))
-    cond = per_user["row_id"] == per_tag["_rid"]
-    for k in keys:
-        cond = cond & per_user[k].eqNullSafe(per_tag[f"_k_{k}"])
-    joined = per_user.join(per_tag, cond, "left")
-    return (joined
-            .withColumn("prior_tag_rate", F.when(F.col("prior_tag_n") > 0,
-                                                 F.col("prior_tag_correct") / F.col("prior_tag_n")))
-            .drop("_rid", *[f"_k_{k}" for k in keys]))
+    per_user = ordered_prefix(log, keys, {"mem_cum_n": answered_flag(), "mem_cum_c": correct_flag()})
+    per_user = per_user.select(
+        *[c for c in per_user.columns if c not in ("mem_cum_n", "mem_cum_c", "seq")],
+        (F.col("mem_cum_n") - answered_flag()).alias("prior_n"),
+        (F.col("mem_cum_c") - correct_flag()).alias("prior_correct"))
+    both = ordered_prefix(per_user, [*keys, "tag"], {"mem_tag_n": answered_flag(), "mem_tag_c": correct_flag()})
+    has_tag = F.col("tag").isNotNull()
+    tag_n = F.when(has_tag, F.col("mem_tag_n") - answered_flag())
+    tag_c = F.when(has_tag, F.col("mem_tag_c") - correct_flag())
+    return both.select(
+        *[c for c in per_user.columns],
+        F.when(F.col("prior_n") > 0, F.col("prior_correct") / F.col("prior_n")).alias("prior_rate"),
+        tag_n.alias("prior_tag_n"), tag_c.alias("prior_tag_correct"),
+        F.when(tag_n > 0, tag_c / tag_n).alias("prior_tag_rate"))
 
 
 def last_rows(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> DataFrame:
