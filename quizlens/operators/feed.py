@@ -101,41 +101,41 @@ def merge_into_log(log: DataFrame, feed_rows: DataFrame, *, row_id_base: DataFra
     Matching log rows (every copy) take the answer of the newest matching
     feed row and become ``source = 'updated'`` (rows that came from the feed
     keep ``'feed'``).  Keys without a log row are appended with
-    ``source = 'feed'`` and ``row_id = max log row_id + 1 + feed_id``, which
-    is unique and the same on every re-run.  Re-running with the same feed
-    changes nothing.
+    ``source = 'feed'`` and ``row_id = max log row_id + 1 + first feed_id``
+    of the key, which is unique and stays the same when later feed rows
+    update the key.  Re-running with the same feed changes nothing.
+
+    One full outer join on the key does both parts: matched pairs are
+    updates, log-only rows stay, feed-only keys are inserts.  A key with a
+    NULL part never equals anything, so such log rows stay as they are.
     """
     if "source" not in log.columns:
         log = log.withColumn("source", F.lit("log"))
     latest = latest_per_key(feed_rows)
     upd = latest.select(*[F.col(k).alias(f"_f_{k}") for k in MERGE_KEY],
-                        F.col("answer").alias("_f_answer"), F.col("feed_id").alias("_f_id"))
+                        F.col("answer").alias("_f_answer"), F.col("tag").alias("_f_tag"),
+                        F.col("first_feed_id").alias("_f_first"))
     cond = None
     for k in MERGE_KEY:
         part = F.col(k) == F.col(f"_f_{k}")
         cond = part if cond is None else cond & part
-    joined = log.join(upd, cond, "left")
-    matched = F.col("_f_id").isNotNull()
-    merged = joined.select(
-        "row_id", "user_id", "item_id", "test_id",
-        F.when(matched, F.col("_f_answer")).otherwise(F.col("answer")).alias("answer"),
-        "ts", "tag",
-        F.when(matched & (F.col("source") != "feed"), F.lit("updated")).otherwise(F.col("source")).alias("source"))
-
-    keys = log.select(*[F.col(k).alias(f"_l_{k}") for k in MERGE_KEY]).filter(
-        F.col("_l_user_id").isNotNull()).distinct()
-    kcond = None
-    for k in MERGE_KEY:
-        part = F.col(k) == F.col(f"_l_{k}")
-        kcond = part if kcond is None else kcond & part
-    new_keys = latest.join(keys, kcond, "left_anti")
     base = row_id_base if row_id_base is not None else log.agg(
         F.coalesce(F.max("row_id"), F.lit(-1)).alias("_max_row"))
     # One row: the largest existing row_id.
-    inserted = new_keys.crossJoin(F.broadcast(base)).select(
-        (F.col("_max_row") + 1 + F.col("first_feed_id")).alias("row_id"),
-        "user_id", "item_id", "test_id", "answer", "ts", "tag", F.lit("feed").alias("source"))
-    return merged.unionByName(inserted)
+    joined = log.join(upd, cond, "full_outer").crossJoin(F.broadcast(base))
+    # A feed-only key has no log columns; a matched log row has a non-NULL key.
+    from_feed = F.col("_f_first").isNotNull() & F.col("user_id").isNull()
+    matched = F.col("_f_first").isNotNull() & F.col("user_id").isNotNull()
+    return joined.select(
+        F.when(from_feed, F.col("_max_row") + 1 + F.col("_f_first")).otherwise(F.col("row_id")).alias("row_id"),
+        *[F.when(from_feed, F.col(f"_f_{k}")).otherwise(F.col(k)).alias(k) for k in ("user_id", "item_id", "test_id")],
+        F.when(from_feed | matched, F.col("_f_answer")).otherwise(F.col("answer")).alias("answer"),
+        F.when(from_feed, F.col("_f_ts")).otherwise(F.col("ts")).alias("ts"),
+        F.when(from_feed, F.col("_f_tag")).otherwise(F.col("tag")).alias("tag"),
+        F.when(from_feed, F.lit("feed"))
+         .when(matched & (F.col("source") != "feed"), F.lit("updated"))
+         .otherwise(F.col("source")).alias("source"),
+    )
 
 
 def validate_log(log: DataFrame) -> DataFrame:
