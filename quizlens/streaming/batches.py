@@ -12,6 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,13 +42,18 @@ def finished_attempt(spark: SparkSession, table: str, batch_id: int) -> str | No
     return f"{folder}/{done[0]}" if done else None
 
 
-def write_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int) -> str:
+def write_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int, *,
+                partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the output of ``batch_id`` unless that batch already finished."""
     existing = finished_attempt(spark, table, batch_id)
     if existing:
         return existing
-    path = f"{table}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    # The 'a' prefix keeps the folder value text when partition values are inferred.
+    path = f"{table}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -62,12 +69,21 @@ def finished_batches(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
+def _with_batch_columns(schema: T.StructType) -> T.StructType:
+    """The stored schema plus the batch and attempt folder columns (empty batches have no files)."""
+    return T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
+                                               T.StructField("attempt", T.StringType())])
+
+
 def read_batches(spark: SparkSession, table: str, schema, *, before: int | None = None) -> DataFrame:
     """Union of the finished batches of ``table`` (only those below ``before`` when given)."""
     paths = [p for b, p in finished_batches(spark, table) if before is None or b < before]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    # Read relative to the table folder so the batch, attempt and any inner
+    # partition folders are discovered consistently across batches.
+    df = spark.read.schema(_with_batch_columns(schema)).option("basePath", table).parquet(*paths)
+    return df.select(*[F.col(f.name) for f in schema.fields])
 
 
 def read_last_batch(spark: SparkSession, table: str, schema, *, before: int | None = None) -> DataFrame:
@@ -75,4 +91,5 @@ def read_last_batch(spark: SparkSession, table: str, schema, *, before: int | No
     done = [(b, p) for b, p in finished_batches(spark, table) if before is None or b < before]
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(done[-1][1])
+    df = spark.read.schema(_with_batch_columns(schema)).option("basePath", table).parquet(done[-1][1])
+    return df.select(*[F.col(f.name) for f in schema.fields])

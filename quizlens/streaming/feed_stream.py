@@ -25,6 +25,7 @@ as a batch merge of the whole feed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,9 @@ WINDOWS_SCHEMA = T.StructType([
     T.StructField("n_users", T.LongType()), T.StructField("answer_rate", T.DoubleType()),
 ])
 CLOCK_SCHEMA = T.StructType([T.StructField("clock", T.TimestampNTZType())])
+# Kept attempts are stored partitioned by the date of ``ts``, so a batch reads
+# back only the dates it touches.
+STORED_SCHEMA = T.StructType(KEPT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 
 ALL_OUTPUTS = ("attempts", "quarantine", "late", "user_rates", "hourly")
 
@@ -117,10 +121,16 @@ class FeedStreamJob:
                 batches.write_batch(spark, parsed.filter(~F.col("valid")).select(*TYPED_COLUMNS, "reason"),
                                     self.table("quarantine"), batch_id)
             valid = parsed.filter(F.col("valid")).select(*TYPED_COLUMNS)
-            earlier = batches.read_batches(spark, self.table("attempts"), KEPT_SCHEMA, before=batch_id)
-            fresh = _null_safe_anti(feed.dedupe_attempts(valid), earlier, feed.ATTEMPT_COLUMNS)
-            kept_path = batches.write_batch(spark, fresh, self.table("attempts"), batch_id)
-            kept = spark.read.schema(KEPT_SCHEMA).parquet(kept_path)
+            candidates = feed.dedupe_attempts(valid).withColumn("event_date", F.to_date("ts"))
+            # The dates of one micro-batch: a short list (a valid ts is never NULL).
+            dates = [r[0] for r in candidates.select("event_date").distinct().collect()]
+            earlier = (batches.read_batches(spark, self.table("attempts"), STORED_SCHEMA, before=batch_id)
+                       .filter(F.col("event_date").isin(dates)))
+            fresh = _null_safe_anti(candidates, earlier, ["event_date", *feed.ATTEMPT_COLUMNS])
+            kept_path = batches.write_batch(spark, fresh, self.table("attempts"), batch_id,
+                                            partition_by=["event_date"])
+            kept = (spark.read.schema(STORED_SCHEMA).option("basePath", kept_path).parquet(kept_path)
+                    .drop("event_date"))
             if "late" in self.outputs:
                 batches.write_batch(spark, late_rows(kept), self.table("late"), batch_id)
             if "user_rates" in self.outputs:
@@ -152,11 +162,22 @@ class FeedStreamJob:
                  .select(F.greatest("_m", "_p").alias("clock"), F.col("_p").alias("prev_clock")))
         batches.write_batch(spark, clock.select("clock"), self.table("clock"), batch_id)
         # A window [s, s + 1h) is final once the arrival clock passes s + 1h + 24h.
+        # Windows that became final in this batch start in [prev - 25h, clock - 25h).
+        bounds = clock.first()
+        if bounds["clock"] is None:
+            return
+        lag = dt.timedelta(seconds=WINDOW_SECONDS + LATE_AFTER_SECONDS)
+        hi = bounds["clock"] - lag
+        lo = bounds["prev_clock"] - lag if bounds["prev_clock"] is not None else None
+        stored = batches.read_batches(spark, self.table("attempts"), STORED_SCHEMA, before=batch_id + 1)
+        # Windows are whole hours, so a row's window start is within an hour before its ts.
+        in_range = F.col("event_date") <= F.lit(hi.date())
+        if lo is not None:
+            in_range = in_range & (F.col("event_date") >= F.lit(lo.date()))
         done_by = F.expr(f"window_start + INTERVAL {WINDOW_SECONDS + LATE_AFTER_SECONDS} SECONDS")
-        kept = on_time(batches.read_batches(spark, self.table("attempts"), KEPT_SCHEMA, before=batch_id + 1))
-        windows = window_counts(kept).crossJoin(F.broadcast(clock))
-        final_now = windows.filter((done_by <= F.col("clock"))
-                                   & (F.col("prev_clock").isNull() | (done_by > F.col("prev_clock"))))
+        windows = window_counts(on_time(stored.filter(in_range).drop("event_date")))
+        final_now = windows.filter((done_by <= F.lit(bounds["clock"]))
+                                   & (F.lit(lo is None) | (done_by > F.lit(bounds["prev_clock"]))))
         batches.write_batch(spark, final_now.select(*WINDOWS_SCHEMA.fieldNames()), self.table("hourly"), batch_id)
 
     def run(self, source: DataFrame, *, checkpoint: str | None = None, available_now: bool = True):
@@ -169,7 +190,7 @@ class FeedStreamJob:
     # Readers of the stored outputs.
 
     def attempts(self) -> DataFrame:
-        return batches.read_batches(self.spark, self.table("attempts"), KEPT_SCHEMA)
+        return batches.read_batches(self.spark, self.table("attempts"), STORED_SCHEMA).drop("event_date")
 
     def user_rates(self) -> DataFrame:
         return batches.read_last_batch(self.spark, self.table("user_rates"), RATES_SCHEMA)

@@ -75,3 +75,15 @@ def test_stream_merge_equals_batch_merge(spark):
     streamed = feed_stream.stream_merge_feed_into_log(spark, folder)
     batch = ingestion.merge_feed_into_log(spark, folder)
     assert_same_rows(streamed, batch.toPandas())
+
+
+def test_batch_of_only_copies_keeps_nothing_new(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    raw = spark.read.schema(FEED_SCHEMA).parquet(os.path.join(folder, "attempt_feed.parquet"))
+    job = FeedStreamJob(spark, str(tmp_path / "job"), ("attempts", "user_rates"))
+    job.process(raw, 0)
+    first = job.attempts().count()
+    # The same records sent again as a new batch: every one is a copy.
+    job.process(raw, 1)
+    assert job.attempts().count() == first
+    assert job.user_rates().agg(F.sum("n_attempts")).first()[0] == first
