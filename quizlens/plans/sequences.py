@@ -311,3 +311,31 @@ SELECT top.rank, c.user_id, c.row_id, c.seq, c.cum_rate,
        CASE WHEN c.seq >= 120 AND c.k120 = 120 THEN c.c120 / 120.0 END AS rate_120
 FROM curve c JOIN top ON c.user_id = top.user_id
 """
+
+
+def skill_learning_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do learners get better at a skill with practice?  Answer rate by attempt number within each tag.
+
+    For every tag and k = 1, 2, ...: how many learners made a k-th attempt at
+    the tag (in user order, hidden rows left out, NULL tags left out) and
+    the share of those k-th attempts that were correct (NULL answers wrong).
+    The attempt number comes from the chunked running count per (learner,
+    tag), and the curve is one aggregation over (tag, k).
+    """
+    rows = drop_hidden(_log(spark, base_dir)).filter(F.col("tag").isNotNull())
+    numbered = ordered_prefix(rows, ["user_id", "tag"])
+    return (numbered.groupBy("tag", F.col("seq").alias("attempt_no"))
+            .agg(F.count(F.lit(1)).alias("n_learners"),
+                 (F.sum(F.when(F.col("answer") == 1, 1).otherwise(0)).cast("double")
+                  / F.count(F.lit(1))).alias("answer_rate")))
+
+
+SKILL_LEARNING_CURVES_SQL = """
+WITH o AS (
+  SELECT tag, answer,
+         row_number() OVER (PARTITION BY user_id, tag ORDER BY ts ASC NULLS LAST, row_id) AS attempt_no
+  FROM attempts WHERE answer IS DISTINCT FROM -1 AND tag IS NOT NULL)
+SELECT tag, attempt_no, count(*)::BIGINT AS n_learners,
+       sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS answer_rate
+FROM o GROUP BY tag, attempt_no
+"""

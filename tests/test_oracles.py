@@ -56,6 +56,7 @@ CASES = [
     (sequences.median_users_by_rate, sequences.MEDIAN_USERS_BY_RATE_SQL),
     (sequences.median_cohort_curves, sequences.MEDIAN_COHORT_CURVES_SQL),
     (sequences.top_user_rolling_curves, sequences.TOP_USER_ROLLING_CURVES_SQL),
+    (sequences.skill_learning_curves, sequences.SKILL_LEARNING_CURVES_SQL),
     (features.calendar_features, features.CALENDAR_FEATURES_SQL),
     (features.retry_flag, features.RETRY_FLAG_SQL),
     (features.time_features, features.TIME_FEATURES_SQL),
