@@ -59,9 +59,9 @@ WINDOWS_SCHEMA = T.StructType([
     T.StructField("n_users", T.LongType()), T.StructField("answer_rate", T.DoubleType()),
 ])
 CLOCK_SCHEMA = T.StructType([T.StructField("clock", T.TimestampNTZType())])
-# Kept attempts are stored partitioned by the date of ``ts``, so a batch reads
-# back only the dates it touches.
-STORED_SCHEMA = T.StructType(KEPT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
+# Kept attempts are stored partitioned by the month of ``ts`` (first day of
+# the month), so a batch reads back only the months it touches.
+STORED_SCHEMA = T.StructType(KEPT_SCHEMA.fields + [T.StructField("event_month", T.DateType())])
 
 ALL_OUTPUTS = ("attempts", "quarantine", "late", "user_rates", "hourly")
 
@@ -121,16 +121,17 @@ class FeedStreamJob:
                 batches.write_batch(spark, parsed.filter(~F.col("valid")).select(*TYPED_COLUMNS, "reason"),
                                     self.table("quarantine"), batch_id)
             valid = parsed.filter(F.col("valid")).select(*TYPED_COLUMNS)
-            candidates = feed.dedupe_attempts(valid).withColumn("event_date", F.to_date("ts"))
-            # The dates of one micro-batch: a short list (a valid ts is never NULL).
-            dates = [r[0] for r in candidates.select("event_date").distinct().collect()]
+            candidates = feed.dedupe_attempts(valid).withColumn("event_month", F.trunc(F.to_date("ts"), "month"))
+            # The months of one micro-batch: a short list (a valid ts is never NULL).
+            months = [r[0] for r in candidates.select("event_month").distinct().collect()]
             earlier = (batches.read_batches(spark, self.table("attempts"), STORED_SCHEMA, before=batch_id)
-                       .filter(F.col("event_date").isin(dates)))
-            fresh = _null_safe_anti(candidates, earlier, ["event_date", *feed.ATTEMPT_COLUMNS])
-            kept_path = batches.write_batch(spark, fresh, self.table("attempts"), batch_id,
-                                            partition_by=["event_date"])
+                       .filter(F.col("event_month").isin(months)))
+            fresh = _null_safe_anti(candidates, earlier, ["event_month", *feed.ATTEMPT_COLUMNS])
+            # One writer per month keeps the batch to one file per month.
+            kept_path = batches.write_batch(spark, fresh.repartition("event_month"), self.table("attempts"),
+                                            batch_id, partition_by=["event_month"])
             kept = (spark.read.schema(STORED_SCHEMA).option("basePath", kept_path).parquet(kept_path)
-                    .drop("event_date"))
+                    .drop("event_month"))
             if "late" in self.outputs:
                 batches.write_batch(spark, late_rows(kept), self.table("late"), batch_id)
             if "user_rates" in self.outputs:
@@ -171,11 +172,11 @@ class FeedStreamJob:
         lo = bounds["prev_clock"] - lag if bounds["prev_clock"] is not None else None
         stored = batches.read_batches(spark, self.table("attempts"), STORED_SCHEMA, before=batch_id + 1)
         # Windows are whole hours, so a row's window start is within an hour before its ts.
-        in_range = F.col("event_date") <= F.lit(hi.date())
+        in_range = F.col("event_month") <= F.lit(hi.date().replace(day=1))
         if lo is not None:
-            in_range = in_range & (F.col("event_date") >= F.lit(lo.date()))
+            in_range = in_range & (F.col("event_month") >= F.lit(lo.date().replace(day=1)))
         done_by = F.expr(f"window_start + INTERVAL {WINDOW_SECONDS + LATE_AFTER_SECONDS} SECONDS")
-        windows = window_counts(on_time(stored.filter(in_range).drop("event_date")))
+        windows = window_counts(on_time(stored.filter(in_range).drop("event_month")))
         final_now = windows.filter((done_by <= F.lit(bounds["clock"]))
                                    & (F.lit(lo is None) | (done_by > F.lit(bounds["prev_clock"]))))
         batches.write_batch(spark, final_now.select(*WINDOWS_SCHEMA.fieldNames()), self.table("hourly"), batch_id)
@@ -190,7 +191,7 @@ class FeedStreamJob:
     # Readers of the stored outputs.
 
     def attempts(self) -> DataFrame:
-        return batches.read_batches(self.spark, self.table("attempts"), STORED_SCHEMA).drop("event_date")
+        return batches.read_batches(self.spark, self.table("attempts"), STORED_SCHEMA).drop("event_month")
 
     def user_rates(self) -> DataFrame:
         return batches.read_last_batch(self.spark, self.table("user_rates"), RATES_SCHEMA)
