@@ -109,13 +109,20 @@ def level_quintile_rows(feature_rows: DataFrame, q: int = 5) -> DataFrame:
 
 
 def rate_by_level_quintile(spark: SparkSession, base_dir: str, q: int = 5) -> DataFrame:
-    """Mean answer per quintile of learner level (edges over rows, so active learners weigh more)."""
+    """Mean answer per quintile of learner level (edges over rows, so active learners weigh more).
+
+    Rows are counted per distinct level first; edges (weighted by those
+    counts) and bins are computed on that per-level table.
+    """
     rows = drop_hidden(_feature_rows(spark, base_dir)).filter(F.col("user_lvl").isNotNull())
-    edges = quantiles.quantile_edges(rows, "user_lvl", q)
-    binned = (rows.crossJoin(F.broadcast(edges))
+    per_level = rows.groupBy("user_lvl").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("answer")).alias("_s"), F.count("answer").alias("_k"))
+    edges = quantiles.quantile_edges(per_level, "user_lvl", q, weight="_n")
+    binned = (per_level.crossJoin(F.broadcast(edges))
               .withColumn("bin", quantiles.right_closed_bin(F.col("user_lvl"), F.col("edges"))))
-    agg = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n_rows"),
-                                    F.avg(F.col("answer").cast("double")).alias("mean_answer"))
+    agg = binned.groupBy("bin").agg(F.sum("_n").alias("n_rows"),
+                                    F.when(F.sum("_k") > 0, F.sum("_s").cast("double") / F.sum("_k"))
+                                    .alias("mean_answer"))
     return (quantiles.bin_spine(edges, q).join(agg, ["bin"], "left")
             .select("bin", "lo", "hi", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
                     "mean_answer"))

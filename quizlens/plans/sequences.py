@@ -90,16 +90,21 @@ def elapsed_trend(spark: SparkSession, base_dir: str, min_support: int = 100,
 
 
 def gap_quartile_bins(spark: SparkSession, base_dir: str, threshold: float = 5.0) -> DataFrame:
-    """Quartile classes of gaps longer than ``threshold`` seconds with counts and answer rates."""
+    """Quartile classes of gaps longer than ``threshold`` seconds with counts and answer rates.
+
+    The rows are first counted per distinct gap (one aggregation over the
+    log); edges and bins are then computed on that much smaller table,
+    since a row's class depends only on its gap.
+    """
     gaps = drop_hidden(sequence.elapsed_seconds(_log(spark, base_dir))).filter(
         F.col("elapsed") > threshold)
-    edges = quantiles.quantile_edges(gaps, "elapsed", 4)
-    binned = (gaps.crossJoin(F.broadcast(edges))
+    per_gap = gaps.groupBy("elapsed").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.when(F.col("answer") == 1, 1).otherwise(0)).alias("_c"))
+    edges = quantiles.quantile_edges(per_gap, "elapsed", 4, weight="_n")
+    binned = (per_gap.crossJoin(F.broadcast(edges))
               .withColumn("bin", quantiles.right_closed_bin(F.col("elapsed"), F.col("edges"))))
     agg = binned.groupBy("bin").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        (F.sum(F.when(F.col("answer") == 1, 1).otherwise(0)).cast("double")
-         / F.count(F.lit(1))).alias("answer_rate"))
+        F.sum("_n").alias("n_rows"), (F.sum("_c").cast("double") / F.sum("_n")).alias("answer_rate"))
     return (quantiles.bin_spine(edges, 4).join(agg, ["bin"], "left")
             .select("bin", "lo", "hi", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
                     "answer_rate"))
