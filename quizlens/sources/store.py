@@ -4,8 +4,8 @@ A table is a folder of versions ``v=<stamp>``.  Writing adds a new version
 and never deletes anything; readers see only the newest version, so a
 re-run replaces the table's content for every reader (overwrite semantics)
 while older versions stay until an operator removes them on purpose.
-Version stamps sort by write time, and the newest is found with a plain
-aggregate over the partition column, so the read prunes to one version.
+Version stamps sort by write time; readers take the newest version whose
+write completed.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quizlens.session import storage_root
+from quizlens.sources.fs import children, finished
 
 VERSION_COL = "v"
 
@@ -41,22 +41,33 @@ def write_version(df: DataFrame, path: str, *, partition_by: list[str] | None =
     return version
 
 
+def finished_versions(spark: SparkSession, path: str) -> list[str]:
+    """Stamps of the versions whose write completed, oldest first."""
+    prefix = f"{VERSION_COL}="
+    stamps = [name[len(prefix):] for name in children(spark, path) if name.startswith(prefix)]
+    return sorted(stamp for stamp in stamps if finished(spark, f"{path}/{prefix}{stamp}"))
+
+
 def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of the table at ``path``, without the version column."""
-    table = spark.read.option("basePath", path).parquet(path)
-    newest = table.agg(F.max(VERSION_COL).alias("_newest"))
-    # One row: the newest stamp.  Partition pruning keeps the scan to that version.
-    current = table.join(F.broadcast(newest), F.col(VERSION_COL) == F.col("_newest"), "inner")
-    return current.drop(VERSION_COL, "_newest")
+    """The newest completed version of the table at ``path``.
+
+    A version whose write did not finish (no ``_SUCCESS`` marker, for example
+    after a lost job) is never read.
+    """
+    stamps = finished_versions(spark, path)
+    if not stamps:
+        raise FileNotFoundError(f"no completed version of the table at {path}")
+    return read_version(spark, path, stamps[-1])
 
 
-def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
-    """One named version of the table at ``path``."""
-    return spark.read.parquet(f"{path}/{VERSION_COL}={version}")
+def read_version(spark: SparkSession, path: str, version: str, schema=None) -> DataFrame:
+    """One named version of the table at ``path`` (``schema`` skips inference)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{path}/{VERSION_COL}={version}")
 
 
 def store(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as the new version of table ``name`` and return that stored version."""
     target = path or default_table_path(spark, name)
     version = write_version(df, target)
-    return read_version(spark, target, version)
+    return read_version(spark, target, version, df.schema)

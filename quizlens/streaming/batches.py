@@ -15,30 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+from quizlens.sources.fs import children, finished
 
 
 def finished_attempt(spark: SparkSession, table: str, batch_id: int) -> str | None:
     """Path of the first finished attempt of ``batch_id``, or None."""
     folder = f"{table}/batch={batch_id}"
-    done = sorted(name for name in _children(spark, folder)
-                  if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"))
+    done = sorted(name for name in children(spark, folder)
+                  if name.startswith("attempt=") and finished(spark, f"{folder}/{name}"))
     return f"{folder}/{done[0]}" if done else None
 
 
@@ -60,7 +44,7 @@ def write_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int, *
 def finished_batches(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     """(batch id, path) of every finished batch, in batch order."""
     out = []
-    for name in _children(spark, table):
+    for name in children(spark, table):
         if name.startswith("batch="):
             batch_id = int(name.split("=", 1)[1])
             path = finished_attempt(spark, table, batch_id)

@@ -36,7 +36,7 @@ from quizlens.operators import feed
 from quizlens.plans import ingestion as ingestion_sql
 from quizlens.plans.ingestion import TYPED_COLUMNS, late_rows
 from quizlens.session import new_job_folder
-from quizlens.sources.store import read_latest, write_version
+from quizlens.sources.store import finished_versions, read_latest, write_version
 from quizlens.sources.tables import FEED_SCHEMA, read_table
 from quizlens.streaming import batches
 
@@ -243,7 +243,7 @@ def stream_merge_feed_into_log(spark: SparkSession, base_dir: str, out_root: str
     """Continuously upsert the feed into the stored log; return the log after the whole feed."""
     job = FeedStreamJob(spark, out_root or new_job_folder(spark, "stream_merge_feed_into_log"),
                         ("attempts", "quarantine"))
-    if not batches.path_exists(spark, job.table("base_log")):
+    if not finished_versions(spark, job.table("base_log")):
         write_version(read_table(spark, base_dir, "attempts"), job.table("base_log"))
     _run_to_end(spark, base_dir, job)
     return stored_log(spark, job)

@@ -82,3 +82,17 @@ def test_sequence_plans_have_no_python_and_no_global_window(spark):
     # Columns the curves do not need are pruned at the Parquet scan.
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("item_id" not in line and "test_id" not in line for line in scans)
+
+
+def test_unfinished_versions_are_never_read(spark, tmp_path):
+    from quizlens.sources.store import read_latest, write_version
+    table = str(tmp_path / "table")
+    write_version(spark.createDataFrame([(1,)], "x int"), table)
+    # A later version whose write never finished: data files but no completion marker.
+    broken = tmp_path / "table" / "v=99999999T999999999999999-broken"
+    broken.mkdir(parents=True)
+    spark.createDataFrame([(2,)], "x int").write.parquet(str(tmp_path / "elsewhere"))
+    for f in (tmp_path / "elsewhere").iterdir():
+        if f.name.endswith(".parquet"):
+            (broken / f.name).write_bytes(f.read_bytes())
+    assert [r.x for r in read_latest(spark, table).collect()] == [1]
