@@ -32,14 +32,6 @@ DEFAULT_NULL_CHUNK_ROWS = 1 << 20
 DEFAULT_BUCKETS = 64
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def ordered_prefix(
     df: DataFrame,
     keys: Sequence[str],
