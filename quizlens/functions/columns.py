@@ -50,15 +50,28 @@ def order_struct(ts: str = "ts", row_id: str = "row_id") -> Column:
     )
 
 
+def wall_clock_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, read as written.
+
+    Built from the calendar date and the time of day, which involve no time
+    zone, so the result is the same whatever the session time zone (a cast
+    to an instant would shift times around daylight-saving changes).
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (F.hour(col) * 60 + F.minute(col)).cast("long")
+    second_micros = (F.extract(F.lit("SECOND"), col) * 1_000_000).cast("long")
+    return days * F.lit(86_400_000_000) + minutes * F.lit(60_000_000) + second_micros
+
+
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ, with no zone involved."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), col)
+    return F.floor(wall_clock_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in seconds, to the microsecond, as DOUBLE."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1_000_000.0)
+    """``end - start`` in seconds, to the microsecond, as DOUBLE (wall-clock difference)."""
+    return (wall_clock_micros(end) - wall_clock_micros(start)).cast("double") / F.lit(1_000_000.0)
 
 
 def code_is_wellformed(code: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlens.functions.columns import order_struct
+from quizlens.functions.columns import order_struct, seconds_between
 from quizlens.operators import feed, stats
 from quizlens.sources.store import default_table_path, store
 from quizlens.sources.tables import FEED_SCHEMA, read_table
@@ -106,7 +106,7 @@ def feed_late_rows(spark: SparkSession, base_dir: str, out_root: str | None = No
 
 def late_rows(kept: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Attempts whose arrival is more than ``late_after_seconds`` after their time."""
-    lateness = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")).cast("double") / 1e6
+    lateness = seconds_between(F.col("ts"), F.col("received_at"))
     return (kept.withColumn("lateness_seconds", lateness)
             .filter(F.col("lateness_seconds") > late_after_seconds)
             .select("feed_id", "user_id", "item_id", "ts", "received_at", "lateness_seconds"))

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quizlens.functions.columns import wall_clock_micros
 from quizlens.operators import feed
 from quizlens.plans import ingestion as ingestion_sql
 from quizlens.plans.ingestion import TYPED_COLUMNS, late_rows
@@ -85,11 +86,12 @@ def _null_safe_anti(df: DataFrame, seen: DataFrame, columns: list[str]) -> DataF
 
 
 def hour_start(ts: F.Column) -> F.Column:
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """The whole hour containing ``ts``, built from its fields (no time zone involved)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def on_time(rows: DataFrame) -> DataFrame:
-    lateness = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
+    lateness = wall_clock_micros(F.col("received_at")) - wall_clock_micros(F.col("ts"))
     return rows.filter(lateness <= F.lit(LATE_AFTER_SECONDS * 1_000_000))
 
 

@@ -182,3 +182,29 @@ def test_auroc_against_brute_force(spark):
     wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     got = evaluation.auroc(spark.createDataFrame(rows, "label int, score double")).first()["auroc"]
     assert math.isclose(got, wins / (len(pos) * len(neg)))
+
+
+def test_gaps_ignore_the_session_time_zone(spark, log):
+    before = by_row(sequence.elapsed_seconds(log), "elapsed")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone with a daylight-saving change inside the fixture's dates.
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        after = by_row(sequence.elapsed_seconds(log), "elapsed")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+
+
+def test_gap_across_a_daylight_saving_change(spark):
+    rows = [(0, 1, "A", "T", 1, _ts("2022-03-27 01:30:00"), 1),
+            (1, 1, "B", "T", 1, _ts("2022-03-27 03:30:00"), 1)]
+    df = spark.createDataFrame(rows, LOG_SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        gaps = by_row(sequence.elapsed_seconds(df), "elapsed")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    # Times are taken as written: two hours of wall clock.
+    assert gaps[1][0] == 7200.0
