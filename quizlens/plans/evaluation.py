@@ -2,7 +2,7 @@
 
 The test log hides each learner's last answer (``answer = -1``); the truth
 is kept apart in ``holdout_labels``.  Jobs here pick the current score of
-every model, compute both competition metrics (exact AUROC and accuracy at
+every model, compute both evaluation metrics (exact AUROC and accuracy at
 0.5), blend models into one submission, score a rule-based baseline, and
 validate that baseline on the training log by hiding its last answers.
 """

@@ -1,9 +1,8 @@
 """Table readers.
 
 Parquet is the storage format of the library.  CSV readers exist for logs
-exported in the original competition layout, whose header names differ from
-ours (``userID``, ``assessmentItemID``, ``testId``, ``answerCode``,
-``Timestamp``, ``KnowledgeTag``).  CSV columns are bound by name, never by
+exported with camel-case headers (``userID``, ``assessmentItemID``,
+``testId``, ``answerCode``, ``Timestamp``, ``KnowledgeTag``).  CSV columns are bound by name, never by
 position, because exported files do not promise a column order.
 """
 
@@ -53,7 +52,7 @@ FEED_SCHEMA = T.StructType([
     T.StructField("tag_code", T.StringType()),
 ])
 
-# Header names of the competition CSV export, mapped to our column names.
+# Camel-case CSV header names, mapped to our column names.
 CSV_LOG_COLUMNS = {
     "userID": "user_id",
     "assessmentItemID": "item_id",
@@ -75,9 +74,9 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     Every field is read as text and cast by column name: ``user_id`` BIGINT,
     ``answer`` and ``tag`` INT, ``ts`` TIMESTAMP_NTZ.  A ``row_id`` column is
     kept when the file has one; otherwise input order cannot be recovered
-    from CSV in a distributed read, so ``row_id`` is derived from the file
-    path and byte offset of each row at scan time and is unique, but only
-    ordered within a file.
+    from CSV in a distributed read, so ``row_id`` is numbered at the scan
+    with ``monotonically_increasing_id``: unique, and in input order within
+    each file split.
     """
     raw = spark.read.option("header", True).csv(path)
     renamed = raw
@@ -114,6 +113,11 @@ def read_feature_table(spark: SparkSession, path: str, schema: T.StructType | No
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a DataFrame as header CSV (timestamps as ``yyyy-MM-dd HH:mm:ss``)."""
-    (df.write.mode("overwrite").option("header", True)
+    """Write a DataFrame as header CSV (timestamps as ``yyyy-MM-dd HH:mm:ss``).
+
+    Leading and trailing spaces are kept, so malformed ids survive the trip.
+    The folder must not exist yet.
+    """
+    (df.write.mode("errorifexists").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
