@@ -131,3 +131,45 @@ def integer_count_bins(points: DataFrame, x: str, y: str, bins: int = 300) -> Da
             .select(F.col("bin").cast("int").alias("bin"), "lo", "hi", "mid",
                     F.coalesce(F.col("n_counts"), F.lit(0)).cast("long").alias("n_counts"),
                     "mean_rate"))
+
+
+def auto_bounds(df: DataFrame, x: str) -> DataFrame:
+    """Shared range and automatic bin count for ``x``: the smaller of the Sturges and
+    Freedman-Diaconis widths, or Sturges when the interquartile range is 0."""
+    from quizlens.operators.quantiles import exact_quantiles
+
+    quart = exact_quantiles(df, x, [0.25, 0.75], out="_q")
+    shared = (df.filter(F.col(x).isNotNull())
+              .agg(F.min(F.col(x).cast("double")).alias("_lo"), F.max(F.col(x).cast("double")).alias("_hi"),
+                   F.count(F.lit(1)).alias("_cnt"))
+              .crossJoin(quart))
+    span = F.col("_hi") - F.col("_lo")
+    sturges = span / (F.log2(F.col("_cnt").cast("double")) + 1)
+    iqr = F.col("_q")[1] - F.col("_q")[0]
+    fd = 2.0 * iqr * F.pow(F.col("_cnt").cast("double"), -1.0 / 3.0)
+    width = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
+    k = F.when(span == 0, F.lit(1)).otherwise(F.greatest(F.lit(1), F.ceil(span / width))).cast("int")
+    a = F.when(span == 0, F.col("_lo") - 0.5).otherwise(F.col("_lo"))
+    b = F.when(span == 0, F.col("_hi") + 0.5).otherwise(F.col("_hi"))
+    return shared.select(a.alias("_a"), b.alias("_b"), k.alias("_n"), ((b - a) / k).alias("_w"),
+                         F.lit(None).cast("double").alias("_mean"), F.col("_cnt").alias("_count"))
+
+
+def grouped_histogram(df: DataFrame, x: str, hue: str, hue_values: Column, *,
+                      bins: int | str = "auto", count_col: str = "n") -> DataFrame:
+    """Counts of ``x`` per ``hue`` value on one shared set of edges, empty bins included.
+
+    ``bins`` is a number or ``"auto"`` (see :func:`auto_bounds`).  The result
+    has a row for every value in ``hue_values`` (an array expression, for
+    example ``F.sequence(F.lit(1), F.lit(10))``) and every bin.
+    """
+    bounds = auto_bounds(df, x) if bins == "auto" else range_bounds(df, x, int(bins))
+    # One row of shared bounds.
+    binned = (df.filter(F.col(x).isNotNull()).crossJoin(F.broadcast(bounds))
+              .withColumn("bin", width_bin(F.col(x).cast("double"))))
+    counts = binned.groupBy(hue, "bin").agg(F.count(F.lit(1)).alias(count_col))
+    spine = (bounds.select("_a", "_w", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("bin"))
+             .select("*", F.explode(hue_values).alias(hue))
+             .select(hue, "bin", edge(F.col("bin") - 1).alias("lo"), edge(F.col("bin")).alias("hi")))
+    return (spine.join(counts, [hue, "bin"], "left")
+            .select(hue, "bin", "lo", "hi", F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col)))

@@ -166,3 +166,16 @@ def sequence_segments(log: DataFrame, *, keys: Sequence[str] = ("user_id",),
         F.transform("_rows", lambda r: r["item_id"]).alias("items"),
         F.transform("_rows", lambda r: r["tag"]).alias("tags"),
         F.transform("_rows", lambda r: r["answer"]).alias("answers"))
+
+
+def cohort_curves(log: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Learning curves of the learners in ``cohort`` (columns ``user_id`` and ``cohort``).
+
+    The cohort is a handful of chosen learners, so it is broadcast and the
+    log is cut to their rows with a semi join before any ordering; a learner
+    in several cohorts appears under each.
+    """
+    chosen = cohort.select("user_id", "cohort")
+    rows = log.join(F.broadcast(chosen.select("user_id").distinct()), ["user_id"], "left_semi")
+    curves = cumulative_rate(rows)
+    return curves.join(F.broadcast(chosen), ["user_id"], "inner")

@@ -213,3 +213,8 @@ def id_consistency(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.coalesce(F.sum(F.when(consistent, 1).otherwise(0)), F.lit(0)).cast("long").alias("n_consistent"),
     )
+
+
+def filter_above(df: DataFrame, col: str, threshold: float = 5) -> DataFrame:
+    """Rows with ``col`` strictly above ``threshold`` (NULLs left out); pushed into the scan."""
+    return df.filter(F.col(col) > threshold)

@@ -135,32 +135,9 @@ def decile_rate_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learner answer rates per attempt-count decile on shared, automatically sized bins."""
     users = _users(spark, base_dir)
     deciled = quantiles.quantile_bins(users, "n_attempts", 10, out="decile")
-    quart = quantiles.exact_quantiles(users, "answer_rate", [0.25, 0.75], out="_q")
-    shared = users.agg(F.min("answer_rate").alias("_lo"), F.max("answer_rate").alias("_hi"),
-                       F.count(F.lit(1)).alias("_cnt")).crossJoin(quart)
-    span = F.col("_hi") - F.col("_lo")
-    sturges = span / (F.log2(F.col("_cnt").cast("double")) + 1)
-    iqr = F.col("_q")[1] - F.col("_q")[0]
-    fd = 2.0 * iqr * F.pow(F.col("_cnt").cast("double"), -1.0 / 3.0)
-    width = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
-    k = F.when(span == 0, F.lit(1)).otherwise(F.greatest(F.lit(1), F.ceil(span / width)))
-    bounds = (shared
-              .withColumn("_a", F.when(span == 0, F.col("_lo") - 0.5).otherwise(F.col("_lo")))
-              .withColumn("_b", F.when(span == 0, F.col("_hi") + 0.5).otherwise(F.col("_hi")))
-              .withColumn("_n", k.cast("int"))
-              .withColumn("_w", (F.col("_b") - F.col("_a")) / F.col("_n"))
-              .withColumn("_mean", F.lit(None).cast("double"))
-              .select("_a", "_b", "_n", "_w", "_mean"))
-    binned = (deciled.crossJoin(F.broadcast(bounds))
-              .withColumn("bin", binning.width_bin(F.col("answer_rate"))))
-    counts = binned.groupBy("decile", "bin").agg(F.count(F.lit(1)).alias("n_users"))
-    spine = (bounds.select("_a", "_w", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("bin"))
-             .select("*", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("decile"))
-             .select("decile", "bin", binning.edge(F.col("bin") - 1).alias("lo"),
-                     binning.edge(F.col("bin")).alias("hi")))
-    return (spine.join(counts, ["decile", "bin"], "left")
-            .select("decile", "bin", "lo", "hi",
-                    F.coalesce(F.col("n_users"), F.lit(0)).cast("long").alias("n_users")))
+    hist = binning.grouped_histogram(deciled, "answer_rate", "decile", F.sequence(F.lit(1), F.lit(10)),
+                                     bins="auto", count_col="n_users")
+    return hist.select("decile", "bin", "lo", "hi", "n_users")
 
 
 def time_class_histogram(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:

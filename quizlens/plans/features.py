@@ -143,7 +143,7 @@ def feature_separation_report(spark: SparkSession, base_dir: str, q: int = 5) ->
 
 def filter_time_above(spark: SparkSession, base_dir: str, threshold: float = 5.0) -> DataFrame:
     """Feature rows whose time before the attempt is strictly above ``threshold`` seconds."""
-    return _feature_rows(spark, base_dir).filter(F.col("time") > threshold)
+    return stats.filter_above(_feature_rows(spark, base_dir), "time", threshold)
 
 
 CALENDAR_FEATURES_SQL = """

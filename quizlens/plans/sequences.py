@@ -148,10 +148,7 @@ def median_cohort_curves(spark: SparkSession, base_dir: str) -> DataFrame:
               .unionByName(ranking.position_band(users, "answer_rate")
                            .select(F.lit("by_rate").alias("cohort"), "user_id")))
     # At most twenty learners: a proven-small broadcast.
-    rows = log.join(F.broadcast(chosen.select("user_id").distinct()), ["user_id"], "left_semi")
-    curves = sequence.cumulative_rate(rows)
-    return (curves.join(F.broadcast(chosen), ["user_id"], "inner")
-            .select("cohort", "user_id", "row_id", "seq", "cum_rate"))
+    return sequence.cohort_curves(log, chosen).select("cohort", "user_id", "row_id", "seq", "cum_rate")
 
 
 def top_user_rolling_curves(spark: SparkSession, base_dir: str, k: int = 9) -> DataFrame:
