@@ -156,14 +156,18 @@ def auto_bounds(df: DataFrame, x: str) -> DataFrame:
 
 
 def grouped_histogram(df: DataFrame, x: str, hue: str, hue_values: Column, *,
-                      bins: int | str = "auto", count_col: str = "n") -> DataFrame:
+                      bins: int | str = "auto", count_col: str = "n",
+                      range_from: DataFrame | None = None) -> DataFrame:
     """Counts of ``x`` per ``hue`` value on one shared set of edges, empty bins included.
 
     ``bins`` is a number or ``"auto"`` (see :func:`auto_bounds`).  The result
     has a row for every value in ``hue_values`` (an array expression, for
-    example ``F.sequence(F.lit(1), F.lit(10))``) and every bin.
+    example ``F.sequence(F.lit(1), F.lit(10))``) and every bin.  The shared
+    edges come from ``range_from`` when given (a cheaper table holding the
+    same values of ``x``), else from ``df``.
     """
-    bounds = auto_bounds(df, x) if bins == "auto" else range_bounds(df, x, int(bins))
+    source = range_from if range_from is not None else df
+    bounds = auto_bounds(source, x) if bins == "auto" else range_bounds(source, x, int(bins))
     # One row of shared bounds.
     binned = (df.filter(F.col(x).isNotNull()).crossJoin(F.broadcast(bounds))
               .withColumn("bin", width_bin(F.col(x).cast("double"))))

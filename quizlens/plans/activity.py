@@ -136,7 +136,7 @@ def decile_rate_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     users = _users(spark, base_dir)
     deciled = quantiles.quantile_bins(users, "n_attempts", 10, out="decile")
     hist = binning.grouped_histogram(deciled, "answer_rate", "decile", F.sequence(F.lit(1), F.lit(10)),
-                                     bins="auto", count_col="n_users")
+                                     bins="auto", count_col="n_users", range_from=users)
     return hist.select("decile", "bin", "lo", "hi", "n_users")
 
 
