@@ -7,10 +7,14 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 
+# The package sits at the repository root, one level up from this folder.
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from quizlens.session import build_session
 
 TABLES = ("attempts", "test_attempts", "feature_rows", "attempt_feed", "model_scores",
