@@ -109,7 +109,7 @@ OUT = ["block", "owner", "slot", "repeated", "id", "fingerprint", "text_sha256",
 def _answer_blocks(owners: int):
     """For one owner: which entries of each block's list also stand in another block's list."""
 
-    def run(key, lists: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, lists: pd.DataFrame) -> pd.DataFrame:
         low = range_start(int(key[0]), owners)
         decoded = [golomb_decode(c, n, low) for c, n in zip(lists["code"], lists["slot"])]
         values, times = np.unique(np.concatenate(decoded), return_counts=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlens.llm import bpe_codec, exact_dedup, language_id, simhash_dedup, source_mixing
+from quizlens.llm import bpe_codec, exact_dedup, language_id, secret_scan, simhash_dedup, source_mixing, vector_dedup
 from quizlens.sources.tables import read_table
 
 
@@ -49,3 +49,23 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents of every source in a stream of blocks with tempered source weights."""
     return source_mixing.mixing_plan(read_table(spark, base_dir, "documents"))
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and positions of the secrets in every document."""
+    found = secret_scan.scan(read_table(spark, base_dir, "documents"), bpe_codec.tokenizer_file(name="byte_bpe_50k.tiktoken"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    shaped = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", counted("assign"), counted("access"), counted("hex"),
+                        F.sha2(listed(shaped), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings with the same label."""
+    return vector_dedup.near_vectors(read_table(spark, base_dir, "embeddings"))
