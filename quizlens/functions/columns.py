@@ -76,7 +76,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def code_is_wellformed(code: Column) -> Column:
     """True when an item or sheet code is 'A' followed by exactly nine ASCII digits."""
-    return code.rlike("^A[0-9]{9}$")
+    return code.rlike(r"^A[0-9]{9}\z")
 
 
 def trim_blanks(text: Column) -> Column:

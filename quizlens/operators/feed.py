@@ -19,7 +19,7 @@ ATTEMPT_COLUMNS = ["user_id", "item_id", "test_id", "answer", "ts", "tag"]
 # Columns that identify one attempt when merging into the log.
 MERGE_KEY = ["user_id", "item_id", "test_id", "ts"]
 
-TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _clean_text(col: str) -> Column:
@@ -47,12 +47,12 @@ def parse_feed(raw: DataFrame) -> DataFrame:
     tag_text = _clean_text("tag_code")
     parsed = raw.select(
         "feed_id", "received_at",
-        F.when(user_text.rlike("^[0-9]{1,18}$"), user_text.cast("bigint")).alias("user_id"),
+        F.when(user_text.rlike(r"^[0-9]{1,18}\z"), user_text.cast("bigint")).alias("user_id"),
         _clean_text("item_code").alias("item_id"),
         _clean_text("test_code").alias("test_id"),
         F.when(answer_text.isin("0", "1"), answer_text.cast("int")).alias("answer"),
         parse_timestamp_text(_clean_text("event_time")).alias("ts"),
-        F.when(tag_text.rlike("^[0-9]{1,9}$"), tag_text.cast("int")).alias("tag"),
+        F.when(tag_text.rlike(r"^[0-9]{1,9}\z"), tag_text.cast("int")).alias("tag"),
         tag_text.isNull().alias("_tag_blank"),
     )
     reason = (F.when(F.col("user_id").isNull(), F.lit("bad user_code"))

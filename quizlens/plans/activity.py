@@ -175,6 +175,12 @@ def count_rate_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return fits.select("subject", "n", "slope", "intercept", "r2")
 
 
+def count_bin_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line of answer rate on the midpoints of the non-empty attempt-count bins."""
+    points = rate_by_count_bins(spark, base_dir).select(F.col("mid").cast("double").alias("x"), F.col("mean_rate").alias("y"))
+    return trend.linear_fit(points, "x", "y").select("n", "slope", "intercept", "r2")
+
+
 def trend_band(spark: SparkSession, base_dir: str, points_on_grid: int = 100) -> DataFrame:
     """Fitted line with a 95% confidence band on a grid, for learners and tags."""
     points = count_rate_points(read_table(spark, base_dir, "attempts"))
@@ -368,9 +374,18 @@ p AS (
   UNION ALL SELECT 'attempt_count', n::DOUBLE, avg(x) FROM u GROUP BY n)
 """ + _FIT
 
-TREND_BAND_SQL = """
-WITH """ + _RATES + """,
-p AS (SELECT 'user' AS subject, n::DOUBLE AS x, x AS y FROM u UNION ALL SELECT 'tag', n::DOUBLE, x FROM t),
+COUNT_BIN_TREND_SQL = """
+WITH p AS (SELECT mid::DOUBLE AS x, mean_rate AS y FROM (""" + RATE_BY_COUNT_BINS_SQL + """) WHERE n_counts > 0)
+SELECT count(*)::BIGINT AS n,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 THEN
+         CASE WHEN regr_syy(y, x) <= 0 THEN 1.0 ELSE regr_r2(y, x) END END AS r2
+FROM p
+"""
+
+# Fitted line and band on a grid over points p(subject, x, y).
+BAND_SQL = """
 f AS (SELECT subject, count(*) AS n, min(x) AS xmin, max(x) AS xmax, regr_sxx(y, x) AS sxx,
              regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy, regr_avgx(y, x) AS mx, regr_avgy(y, x) AS my
       FROM p GROUP BY subject),
@@ -384,6 +399,11 @@ v AS (SELECT subject, j, gx AS x,
 SELECT subject, j, x, fit, se, fit - 1.96 * se AS lo, fit + 1.96 * se AS hi FROM v
 """
 
+TREND_BAND_SQL = """
+WITH """ + _RATES + """,
+p AS (SELECT 'user' AS subject, n::DOUBLE AS x, x AS y FROM u UNION ALL SELECT 'tag', n::DOUBLE, x FROM t),
+""" + BAND_SQL
+
 DECILE_RATE_HISTOGRAM_SQL = """
 WITH """ + _RATES + """,
 e AS (SELECT quantile_cont(n, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]) AS edges FROM u),

@@ -97,6 +97,17 @@ def rate_by_feature(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.rate_by_feature(_feature_rows(spark, base_dir), FEATURE_VALUE_COLUMNS)
 
 
+def feature_time_quartiles(spark: SparkSession, base_dir: str, quick_seconds: float = 5.0) -> DataFrame:
+    """Quartile ranges, and rows in them, of the feature table's times above ``quick_seconds``."""
+    slow = read_table(spark, base_dir, "feature_rows").filter(F.col("time") > quick_seconds)
+    per_time = slow.groupBy("time").agg(F.count(F.lit(1)).alias("n"))
+    edges = quantiles.quantile_edges(per_time, "time", 4, weight="n")
+    counts = (per_time.crossJoin(F.broadcast(edges))
+              .groupBy(quantiles.right_closed_bin(F.col("time"), F.col("edges")).alias("bin")).agg(F.sum("n").alias("n_rows")))
+    return quantiles.bin_spine(edges, 4).join(counts, ["bin"], "left").select(
+        F.col("bin").cast("int").alias("bin"), "lo", "hi", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+
+
 def retry_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each retry value occurs, most frequent first."""
     return stats.value_counts(_feature_rows(spark, base_dir), "retry").select("retry", "n_rows", "rank")
@@ -321,3 +332,11 @@ SELECT split, user_id, (seq - 1) // 500 AS segment, min(seq) AS first_seq, count
        list(item_id ORDER BY seq) AS items, list(tag ORDER BY seq) AS tags, list(answer ORDER BY seq) AS answers
 FROM o GROUP BY split, user_id, (seq - 1) // 500
 """
+
+FEATURE_TIME_QUARTILES_SQL = """
+WITH t AS (SELECT time FROM feature_rows WHERE time > 5),
+e AS (SELECT quantile_cont(time, [0.0, 0.25, 0.5, 0.75, 1.0]) AS edges FROM t)
+SELECT b.range::INT AS bin, edges[b.range] AS lo, edges[b.range + 1] AS hi,
+       (SELECT count(*) FROM t WHERE 1 + len(list_filter(edges[2:4], lambda q: q < t.time)) = b.range)::BIGINT AS n_rows
+FROM e, range(1, 5) b
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quizlens.functions.columns import drop_hidden
 from quizlens.operators import quantiles, ranking, sequence, stats, trend
 from quizlens.operators.ordered import log_positions, ordered_prefix
+from quizlens.plans import activity
 from quizlens.sources.tables import read_table
 
 ROLLING_WINDOWS = (70, 100, 120)
@@ -89,6 +90,21 @@ def elapsed_trend(spark: SparkSession, base_dir: str, min_support: int = 100,
     return trend.linear_fit(kept, "elapsed", "answer_rate").select("n", "slope", "intercept", "r2")
 
 
+def plot_trend_bands(spark: SparkSession, base_dir: str, min_support: int = 100) -> DataFrame:
+    """Fitted lines with 95% bands of answer rate on gap, attempt count and count-bin midpoint.
+
+    The gaps are those seen more than ``min_support`` times, without the largest.
+    """
+    gaps = _elapsed_points(_log(spark, base_dir), min_support)
+    largest = gaps.agg(F.max("elapsed").alias("_top"))
+    parts = [("elapsed", gaps.crossJoin(F.broadcast(largest)).filter(F.col("elapsed") < F.col("_top")), "elapsed", "answer_rate"),
+             ("attempt_count", activity.rate_by_attempt_count(spark, base_dir), "n_attempts", "mean_rate"),
+             ("count_bin", activity.rate_by_count_bins(spark, base_dir), "mid", "mean_rate")]
+    points = [rows.select(F.lit(subject).alias("subject"), F.col(x).cast("double").alias("x"), F.col(y).alias("y"))
+              for subject, rows, x, y in parts]
+    return trend.confidence_band(points[0].unionByName(points[1]).unionByName(points[2]), "x", "y", groups=["subject"])
+
+
 def gap_quartile_bins(spark: SparkSession, base_dir: str, threshold: float = 5.0) -> DataFrame:
     """Quartile classes of gaps longer than ``threshold`` seconds with counts and answer rates.
 
@@ -228,6 +244,13 @@ FROM (""" + _ELAPSED + """) WHERE answer IS DISTINCT FROM -1
 GROUP BY elapsed HAVING count(*) > 100
 """
 
+PLOT_TREND_BANDS_SQL = """
+WITH e AS (""" + RATE_BY_ELAPSED_SQL + """),
+p AS (SELECT 'elapsed' AS subject, elapsed::DOUBLE AS x, answer_rate AS y FROM e WHERE elapsed < (SELECT max(elapsed) FROM e)
+      UNION ALL SELECT 'attempt_count', n_attempts::DOUBLE, mean_rate FROM (""" + activity.RATE_BY_ATTEMPT_COUNT_SQL + """)
+      UNION ALL SELECT 'count_bin', mid::DOUBLE, mean_rate FROM (""" + activity.RATE_BY_COUNT_BINS_SQL + """) WHERE n_counts > 0),
+""" + activity.BAND_SQL
+
 ELAPSED_TREND_SQL = """
 WITH p AS (
   SELECT elapsed AS x, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS y

@@ -46,9 +46,16 @@ def build_session(master: str | None = None, app_name: str = "quizlens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when unset."""
+    """The session's checkpoint folder; a local session without one gets a temporary folder.
+
+    On a cluster the setting is required: executors could not see files in a
+    folder of the driver's machine.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="quizlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -24,6 +24,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def finished(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` completed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{folder}/_SUCCESS")

@@ -27,8 +27,8 @@ def default_table_path(spark: SparkSession, name: str) -> str:
 
 
 def new_version() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}-" \
-        + uuid.uuid4().hex[:8]
+    seconds, nanos = divmod(time.time_ns(), 1_000_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{nanos:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> str:

@@ -8,7 +8,7 @@ position, because exported files do not promise a column order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,15 +68,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _number_in_order(rows: DataFrame) -> DataFrame:
+    """Add ``row_id`` in the order of a table's files and of the rows in them.
+
+    Scan tasks take file blocks in any order, but read each one in sequence.
+    So a row's number is the rows of all earlier blocks plus its place in its
+    own; only one line per block is put in order.
+    """
+    block = ["_path", "_start"]
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_path"),
+                         F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_at"))
+    before = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*block).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    offsets = blocks.select(*block, (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(offsets, block).withColumn("row_id", F.col("_at") + F.col("_shift"))
+
+
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
     """Read an interaction log exported as CSV with a header.
 
     Every field is read as text and cast by column name: ``user_id`` BIGINT,
     ``answer`` and ``tag`` INT, ``ts`` TIMESTAMP_NTZ.  A ``row_id`` column is
-    kept when the file has one; otherwise input order cannot be recovered
-    from CSV in a distributed read, so ``row_id`` is numbered at the scan
-    with ``monotonically_increasing_id``: unique, and in input order within
-    each file split.
+    kept when the file has one; otherwise rows are numbered from 0 in input
+    order: by file path, then by place in the file.
     """
     raw = spark.read.option("header", True).csv(path)
     renamed = raw
@@ -84,7 +98,7 @@ def read_interactions(spark: SparkSession, path: str) -> DataFrame:
         if src in raw.columns:
             renamed = renamed.withColumnRenamed(src, dst)
     if "row_id" not in renamed.columns:
-        renamed = renamed.withColumn("row_id", F.monotonically_increasing_id())
+        renamed = _number_in_order(renamed)
     return renamed.select(
         F.col("row_id").cast("bigint").alias("row_id"),
         F.col("user_id").cast("bigint").alias("user_id"),

@@ -7,15 +7,17 @@ One micro-batch processor (:class:`FeedStreamJob`) runs inside
 * ``quarantine`` invalid records with a reason;
 * ``late``       kept attempts that arrived more than a day after they happened;
 * ``user_rates`` per-learner totals, one snapshot per batch;
-* ``hourly``     hourly windows of on-time attempts, each written once final.
+* ``hourly``     hourly windows of on-time attempts, written once final.
 
 Restarts: the stream's checkpoint records which input files were consumed,
 and every output of batch ``e`` is written at most once (see
 :mod:`quizlens.streaming.batches`), so a batch replayed after a crash writes
 nothing twice.  De-duplication compares each batch with every attempt kept
 by earlier batches, so copies of an attempt are found however far apart
-they arrive; the copy with the smallest ``feed_id`` wins because the feed is
-read in ``feed_id`` order.
+they arrive.  The copy with the smallest ``feed_id`` wins, in whatever order
+files arrive: a better copy is stored too, and readers take the best one.
+If attempts for a final hourly window turn up out of order, the window is
+written again and readers take its newest row.
 
 The stored training log for continuous upserts is merge-on-read: the log as
 first loaded plus every kept feed row; reading it applies
@@ -36,7 +38,8 @@ from quizlens.functions.columns import wall_clock_micros
 from quizlens.operators import feed
 from quizlens.plans import ingestion as ingestion_sql
 from quizlens.plans.ingestion import TYPED_COLUMNS, late_rows
-from quizlens.session import new_job_folder
+from quizlens.session import new_job_folder, table_path
+from quizlens.sources.fs import is_folder
 from quizlens.sources.store import finished_versions, read_latest, write_version
 from quizlens.sources.tables import FEED_SCHEMA, read_table
 from quizlens.streaming import batches
@@ -59,30 +62,37 @@ WINDOWS_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("n_rows", T.LongType()),
     T.StructField("n_users", T.LongType()), T.StructField("answer_rate", T.DoubleType()),
 ])
+STORED_WINDOWS_SCHEMA = T.StructType(WINDOWS_SCHEMA.fields + [T.StructField("version", T.LongType())])
 CLOCK_SCHEMA = T.StructType([T.StructField("clock", T.TimestampNTZType())])
 # Kept attempts are stored partitioned by the month of ``ts`` (first day of
 # the month), so a batch reads back only the months it touches.
-STORED_SCHEMA = T.StructType(KEPT_SCHEMA.fields + [T.StructField("event_month", T.DateType())])
+# ``replaces`` marks a better copy of an attempt that an earlier batch kept.
+STORED_SCHEMA = T.StructType(KEPT_SCHEMA.fields + [T.StructField("replaces", T.BooleanType()),
+                                                   T.StructField("event_month", T.DateType())])
 
 ALL_OUTPUTS = ("attempts", "quarantine", "late", "user_rates", "hourly")
 
 
-def feed_stream(spark: SparkSession, folder: str, *, file_glob: str = "attempt_feed*.parquet",
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the raw feed files in ``folder`` with the declared text schema."""
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob)
-            .parquet(folder))
+def feed_stream(spark: SparkSession, path: str, *, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the raw feed at ``path``, a Parquet file or a folder that files arrive in."""
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # File streams read folders only: take the one file of its folder.
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or ".")
 
 
-def _null_safe_anti(df: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
-    renamed = seen.select(*[F.col(c).alias(f"_s_{c}") for c in columns])
+def _new_or_better(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Candidates that no stored copy beats, with ``replaces`` where they beat one."""
+    columns = ["event_month", *feed.ATTEMPT_COLUMNS]
+    best = stored.groupBy(*[F.col(c).alias(f"_s_{c}") for c in columns]).agg(F.min("feed_id").alias("_best"))
     cond = None
     for c in columns:
         part = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
         cond = part if cond is None else cond & part
-    return df.join(renamed, cond, "left_anti")
+    return (candidates.join(best, cond, "left").filter(F.col("_best").isNull() | (F.col("feed_id") < F.col("_best")))
+            .select(*KEPT_SCHEMA.fieldNames(), F.col("_best").isNotNull().alias("replaces"), "event_month"))
 
 
 def hour_start(ts: F.Column) -> F.Column:
@@ -95,6 +105,11 @@ def on_time(rows: DataFrame) -> DataFrame:
     return rows.filter(lateness <= F.lit(LATE_AFTER_SECONDS * 1_000_000))
 
 
+def best_copies(stored: DataFrame) -> DataFrame:
+    """The stored attempts, each as its copy with the smallest ``feed_id``."""
+    return feed.dedupe_attempts(stored.select(*KEPT_SCHEMA.fieldNames())).select(*KEPT_SCHEMA.fieldNames())
+
+
 def window_counts(rows: DataFrame) -> DataFrame:
     """Hourly windows of attempts: rows, distinct learners, answer rate."""
     return (rows.groupBy(hour_start(F.col("ts")).alias("window_start"))
@@ -128,18 +143,19 @@ class FeedStreamJob:
             months = [r[0] for r in candidates.select("event_month").distinct().collect()]
             earlier = (batches.read_batches(spark, self.table("attempts"), STORED_SCHEMA, before=batch_id)
                        .filter(F.col("event_month").isin(months)))
-            fresh = _null_safe_anti(candidates, earlier, ["event_month", *feed.ATTEMPT_COLUMNS])
+            fresh = _new_or_better(candidates, earlier)
             # One writer per month keeps the batch to one file per month.
             kept_path = batches.write_batch(spark, fresh.repartition("event_month"), self.table("attempts"),
                                             batch_id, partition_by=["event_month"])
             kept = (spark.read.schema(STORED_SCHEMA).option("basePath", kept_path).parquet(kept_path)
                     .drop("event_month"))
             if "late" in self.outputs:
-                batches.write_batch(spark, late_rows(kept), self.table("late"), batch_id)
+                batches.write_batch(spark, late_rows(kept.drop("replaces")), self.table("late"), batch_id)
             if "user_rates" in self.outputs:
-                self._update_rates(kept, batch_id)
+                # A better copy differs only in its record id and arrival.
+                self._update_rates(kept.filter(~F.col("replaces")), batch_id)
             if "hourly" in self.outputs:
-                self._emit_final_windows(parsed, batch_id)
+                self._emit_final_windows(parsed, kept, months, batch_id)
         finally:
             parsed.unpersist()
 
@@ -157,7 +173,7 @@ class FeedStreamJob:
             F.greatest(F.col("last_ts"), F.col("_t")).alias("last_ts"))
         batches.write_batch(self.spark, snapshot, self.table("user_rates"), batch_id)
 
-    def _emit_final_windows(self, parsed: DataFrame, batch_id: int) -> None:
+    def _emit_final_windows(self, parsed: DataFrame, kept: DataFrame, months: list[dt.date], batch_id: int) -> None:
         spark = self.spark
         previous = batches.read_last_batch(spark, self.table("clock"), CLOCK_SCHEMA, before=batch_id)
         clock = (parsed.agg(F.max("received_at").alias("_m"))
@@ -177,11 +193,18 @@ class FeedStreamJob:
         in_range = F.col("event_month") <= F.lit(hi.date().replace(day=1))
         if lo is not None:
             in_range = in_range & (F.col("event_month") >= F.lit(lo.date().replace(day=1)))
+        # Windows that were final before and get attempts now are counted anew.
+        in_range = in_range | F.col("event_month").isin(months)
         done_by = F.expr(f"window_start + INTERVAL {WINDOW_SECONDS + LATE_AFTER_SECONDS} SECONDS")
-        windows = window_counts(on_time(stored.filter(in_range).drop("event_month")))
-        final_now = windows.filter((done_by <= F.lit(bounds["clock"]))
-                                   & (F.lit(lo is None) | (done_by > F.lit(bounds["prev_clock"]))))
-        batches.write_batch(spark, final_now.select(*WINDOWS_SCHEMA.fieldNames()), self.table("hourly"), batch_id)
+        windows = window_counts(on_time(best_copies(stored.filter(in_range)))).filter(done_by <= F.lit(bounds["clock"]))
+        touched = kept.select(hour_start(F.col("ts")).alias("window_start"), F.lit(True).alias("_touched")).distinct()
+        changed = windows.join(touched, ["window_start"], "full").filter(
+            (done_by <= F.lit(bounds["clock"]))
+            & (F.lit(lo is None) | (done_by > F.lit(bounds["prev_clock"])) | F.col("_touched")))
+        # A window whose only attempt turned out to be late is stored as empty.
+        batches.write_batch(spark, changed.select("window_start", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                                                  "n_users", "answer_rate", F.lit(batch_id).cast("long").alias("version")),
+                            self.table("hourly"), batch_id)
 
     def run(self, source: DataFrame, *, checkpoint: str | None = None, available_now: bool = True):
         """Start the stream; with ``available_now`` it stops after consuming what exists."""
@@ -193,14 +216,16 @@ class FeedStreamJob:
     # Readers of the stored outputs.
 
     def attempts(self) -> DataFrame:
-        return batches.read_batches(self.spark, self.table("attempts"), STORED_SCHEMA).drop("event_month")
+        return best_copies(batches.read_batches(self.spark, self.table("attempts"), STORED_SCHEMA))
 
     def user_rates(self) -> DataFrame:
         return batches.read_last_batch(self.spark, self.table("user_rates"), RATES_SCHEMA)
 
     def hourly_windows(self, *, flush: bool = False) -> DataFrame:
         """Windows emitted so far; with ``flush``, also the still-open windows (end of input)."""
-        emitted = batches.read_batches(self.spark, self.table("hourly"), WINDOWS_SCHEMA)
+        versions = batches.read_batches(self.spark, self.table("hourly"), STORED_WINDOWS_SCHEMA)
+        newest = versions.groupBy("window_start").agg(F.max_by(F.struct("n_rows", "n_users", "answer_rate"), "version").alias("_w"))
+        emitted = newest.select("window_start", "_w.*").filter(F.col("n_rows") > 0)
         if not flush:
             return emitted
         pending = window_counts(on_time(self.attempts())).join(
@@ -209,7 +234,7 @@ class FeedStreamJob:
 
 
 def _run_to_end(spark: SparkSession, base_dir: str, job: FeedStreamJob) -> None:
-    query = job.run(feed_stream(spark, base_dir))
+    query = job.run(feed_stream(spark, table_path(base_dir, "attempt_feed"), max_files_per_trigger=1000))
     query.awaitTermination()
 
 

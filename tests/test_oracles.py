@@ -41,6 +41,9 @@ CASES = [
     (activity.decile_rate_histogram, activity.DECILE_RATE_HISTOGRAM_SQL),
     (activity.count_rate_trends, activity.COUNT_RATE_TRENDS_SQL),
     (activity.trend_band, activity.TREND_BAND_SQL),
+    (activity.count_bin_trend, activity.COUNT_BIN_TREND_SQL),
+    (sequences.plot_trend_bands, sequences.PLOT_TREND_BANDS_SQL),
+    (features.feature_time_quartiles, features.FEATURE_TIME_QUARTILES_SQL),
     (activity.activity_rate_report, activity.ACTIVITY_RATE_REPORT_SQL),
     (sequences.running_totals, sequences.RUNNING_TOTALS_SQL),
     (sequences.learning_curves, sequences.LEARNING_CURVES_SQL),

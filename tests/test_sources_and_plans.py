@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows
-from quizlens.operators import quantiles, sequence, stats
+from quizlens.operators import feed, quantiles, sequence, stats
 from quizlens.plans import sequences
+from quizlens.sources import tables
 from quizlens.sources.tables import FEATURE_SCHEMA, read_feature_table, read_interactions, read_table, write_csv
 
 # A made-up log in the competition CSV layout, columns in an unusual order.
@@ -96,3 +97,19 @@ def test_unfinished_versions_are_never_read(spark, tmp_path):
         if f.name.endswith(".parquet"):
             (broken / f.name).write_bytes(f.read_bytes())
     assert [r.x for r in read_latest(spark, table).collect()] == [1]
+
+
+def test_csv_rows_keep_the_order_of_files_and_lines(spark, tmp_path):
+    """The second file is larger, so scan tasks read it first."""
+    for name, first, n in (("a", 0, 50), ("b", 50, 4000)):
+        (tmp_path / f"{name}.csv").write_text("userID,assessmentItemID,testId,answerCode,Timestamp,KnowledgeTag\n" + "".join(
+            f"{i},A010001001,A010000001,1,2022-03-01 00:00:00,5\n" for i in range(first, first + n)))
+    rows = tables.read_interactions(spark, str(tmp_path)).select("row_id", "user_id").collect()
+    assert len(rows) == 4050 and all(r["row_id"] == r["user_id"] for r in rows)
+
+
+def test_values_that_end_in_a_line_break_are_invalid(spark):
+    good = (1, None, "12", "A010001001", "A010000001", "1", "2022-03-01 10:00:00", "5")
+    rows = [good] + [good[:i] + (good[i] + "\n",) + good[i + 1:] for i in (2, 3, 4, 5, 6, 7)]
+    parsed = feed.parse_feed(spark.createDataFrame(rows, tables.FEED_SCHEMA))
+    assert [r["valid"] for r in parsed.collect()] == [True] + [False] * 6

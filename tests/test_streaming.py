@@ -87,3 +87,18 @@ def test_batch_of_only_copies_keeps_nothing_new(spark, tmp_path):
     job.process(raw, 1)
     assert job.attempts().count() == first
     assert job.user_rates().agg(F.sum("n_attempts")).first()[0] == first
+
+
+def test_feed_folder_in_any_order_equals_the_batch_load(spark, tmp_path):
+    """Newest files first: the best copy of each attempt and every window are still the same."""
+    folder = data_dir("odd")
+    (tmp_path / "feed").mkdir()
+    parts = _split_feed(spark, folder, str(tmp_path / "staged"), 3)
+    job = FeedStreamJob(spark, str(tmp_path / "job"))
+    for i, path in enumerate(reversed(parts)):
+        os.symlink(path, tmp_path / "feed" / f"part-{i}.parquet")
+        job.run(feed_stream.feed_stream(spark, str(tmp_path / "feed"))).awaitTermination()
+    duck = duck_for(folder)
+    assert_same_rows(job.attempts(), duck.execute(feed_stream.STREAM_ATTEMPT_FEED_SQL).df())
+    assert_same_rows(job.user_rates(), duck.execute(feed_stream.STREAMING_USER_RATES_SQL).df())
+    assert_same_rows(job.hourly_windows(flush=True), duck.execute(feed_stream.HOURLY_FEED_WINDOWS_SQL).df())
