@@ -17,6 +17,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -44,24 +45,27 @@ def word_pattern(added: list[str]) -> str:
             rf"|{SPACE}+(?={stop}|{SPACE}|\z)|{SPACE}+")
 
 
-class WordEncoder:
-    """Encodes single words of a byte-level BPE vocabulary.
+def merge_ranks(definition: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids by piece, and by added token, of a tokenizer's JSON definition.
 
-    ``definition`` is the tokenizer's JSON.  Its merges must be in the order
-    of the ids that they make, as in every vocabulary trained in one run; the
-    ids then serve as merge ranks.
+    Its merges must be in the order of the ids that they make, as in every
+    vocabulary trained in one run; the ids then serve as merge ranks.
     """
+    added = {t["content"]: t["id"] for t in definition["added_tokens"]}
+    vocabulary, alphabet = definition["model"]["vocab"], byte_alphabet()
+    made = [vocabulary[m.replace(" ", "", 1) if isinstance(m, str) else "".join(m)] for m in definition["model"]["merges"]]
+    if any(a >= b for a, b in zip(made, made[1:])):
+        raise ValueError("the tokenizer's merges are not in the order of their ids")
+    return {bytes(alphabet[c] for c in piece): i for piece, i in vocabulary.items() if piece not in added}, added
+
+
+class WordEncoder:
+    """Encodes single words with the :func:`merge_ranks` of a byte-level BPE vocabulary."""
 
-    def __init__(self, definition: str):
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]):
         import tiktoken
 
-        known = json.loads(definition)
-        self.added = {t["content"]: t["id"] for t in known["added_tokens"]}
-        vocabulary, alphabet = known["model"]["vocab"], byte_alphabet()
-        made = [vocabulary[m.replace(" ", "", 1) if isinstance(m, str) else "".join(m)] for m in known["model"]["merges"]]
-        if any(a >= b for a, b in zip(made, made[1:])):
-            raise ValueError("the tokenizer's merges are not in the order of their ids")
-        ranks = {bytes(alphabet[c] for c in piece): i for piece, i in vocabulary.items() if piece not in self.added}
+        self.added = added
         self.words = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
@@ -70,9 +74,11 @@ class WordEncoder:
         return pa.array([[self.added[w]] if w in self.added else one(w) for w in words.to_pylist()], pa.list_(pa.int32()))
 
 
-def word_table(words: DataFrame, definition: str, max_words: int = TABLE_WORDS) -> pa.Table:
+def word_table(words: DataFrame, ranks: Broadcast, max_words: int = TABLE_WORDS) -> pa.Table:
     """The most frequent values of ``word`` with their ``ids``, at most ``max_words``.
 
+    ``ranks`` broadcasts the vocabulary's :func:`merge_ranks`.
+
     All words of a frequency class (counts of the same binary order) are in
     the table or none, so the choice needs no global sort.
     """
@@ -86,7 +92,7 @@ def word_table(words: DataFrame, definition: str, max_words: int = TABLE_WORDS)
         least = row["order"]
 
     def run(batches):
-        encoder = WordEncoder(definition)
+        encoder = WordEncoder(*ranks.value)
         for batch in batches:
             yield pa.record_batch([batch.column(0), encoder(batch.column(0))], ["word", "ids"])
 
@@ -102,20 +108,20 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     null or empty text has no ids.  Other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
-    pattern = word_pattern([t["content"] for t in json.loads(definition)["added_tokens"]])
+        vocabulary = merge_ranks(json.load(file))
+    context = docs.sparkSession.sparkContext
+    ranks, pattern = context.broadcast(vocabulary), word_pattern(list(vocabulary[1]))
     words: Column = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(pattern), F.lit(0))
-    table = word_table(docs.select(F.explode(words).alias("word")), definition, max_words).combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast((definition, table))
+    table = word_table(docs.select(F.explode(words).alias("word")), ranks, max_words).combine_chunks()
+    shared = context.broadcast(table)
 
     def run(batches):
-        definition, table = shared.value
-        encoder = WordEncoder(definition)
+        table, encoder = shared.value, WordEncoder(*ranks.value)
         known = table["word"].combine_chunks()
         known_ids = table["ids"].combine_chunks()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
                 lists = part.column(1)
                 words = lists.flatten()
                 at = pc.index_in(words, value_set=known)
