@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quizlens.llm.common import stored
 
 RANGE_BYTES = 1 << 18       # offsets that one leaf covers
-FAN_OUT = 16                # children of a node
-LEVELS = 6                  # FAN_OUT ** (LEVELS - 1) ranges: files of up to 256 GB
+FAN_OUT = 64                # children of a node
+LEVELS = 4                  # one root for files of up to 64 GB, a few for larger ones
 FILE_RECORDS = 2_000
 
 
@@ -58,19 +58,19 @@ def record_digests(records: DataFrame) -> DataFrame:
                 F.sha2(F.concat_ws(" ", "n", "a", "b", "all"), 256)).alias("digest")))
 
 
-def hash_tree(digests: DataFrame) -> DataFrame:
-    """All nodes over record digests: ``file``, ``level`` (0 for ranges), ``node`` and ``digest``."""
+def hash_tree(digests: DataFrame) -> list[DataFrame]:
+    """The levels of nodes over record digests, from ranges to roots: ``file``, ``node`` and ``digest``."""
     def gather(rows: DataFrame, node: Column, order: str) -> DataFrame:
         listed = F.array_sort(F.collect_list(F.struct(F.col(order).alias("at"), "digest")))
         content = F.array_join(F.transform(listed, lambda x: F.concat_ws(" ", x["at"], x["digest"])), ",")
         return rows.groupBy("file", node.alias("node")).agg(F.sha2(content, 256).alias("digest"))
 
     level = stored(gather(digests, F.floor(F.col("offset") / RANGE_BYTES), "offset"), "fixity_ranges")
-    tree = level.withColumn("level", F.lit(0))
-    for i in range(1, LEVELS):
-        level = gather(level.withColumnRenamed("node", "child"), F.floor(F.col("child") / FAN_OUT), "child")
-        tree = tree.unionByName(level.withColumn("level", F.lit(i)))
-    return stored(tree.repartition("level"), "fixity_tree")
+    tree = [level]
+    for _ in range(1, LEVELS):
+        tree.append(stored(gather(tree[-1].withColumnRenamed("node", "child"), F.floor(F.col("child") / FAN_OUT), "child"),
+                           "fixity_nodes"))
+    return tree
 
 
 def _differing(ours: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,10 +95,10 @@ def audit(records: DataFrame, replica: DataFrame) -> DataFrame:
     trees = [hash_tree(x) for x in leaves]
     suspects = None
     for level in reversed(range(LEVELS)):
-        sides = [t.where(F.col("level") == level).select("file", "node", "digest") for t in trees]
+        sides = [t[level] for t in trees]
         if suspects is not None:
             sides = [_below(side, F.floor(F.col("node") / FAN_OUT), suspects) for side in sides]
-        suspects = _differing(*sides, ["file", "node"]).select("file", "node")
+        suspects = stored(_differing(*sides, ["file", "node"]).select("file", "node"), "fixity_suspects")
     sides = [_below(x, F.floor(F.col("offset") / RANGE_BYTES), suspects) for x in leaves]
     state = (F.when(F.col("replica_digest").isNull(), "missing").when(F.col("digest").isNull(), "added").otherwise("changed"))
     return _differing(*sides, ["file", "offset"]).select("file", "offset", state.alias("state"), "digest", "replica_digest")
