@@ -18,6 +18,8 @@ from quizlens.functions.columns import code_is_wellformed, trim_blanks
 ATTEMPT_COLUMNS = ["user_id", "item_id", "test_id", "answer", "ts", "tag"]
 # Columns that identify one attempt when merging into the log.
 MERGE_KEY = ["user_id", "item_id", "test_id", "ts"]
+# Arrival of the feed row that last changed a log row.
+REVISION_TYPE = "struct<received_at:timestamp_ntz,feed_id:bigint>"
 
 TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -103,7 +105,11 @@ def merge_into_log(log: DataFrame, feed_rows: DataFrame, *, row_id_base: DataFra
     keep ``'feed'``).  Keys without a log row are appended with
     ``source = 'feed'`` and ``row_id = max log row_id + 1 + first feed_id``
     of the key, which is unique and stays the same when later feed rows
-    update the key.  Re-running with the same feed changes nothing.
+    update the key.
+
+    The result can be the log of the next merge.  Its ``revision`` tells
+    which feed row last changed a row, and an older one never undoes that:
+    loading a feed again changes nothing, also after newer feeds.
 
     One full outer join on the key does both parts: matched pairs are
     updates, log-only rows stay, feed-only keys are inserts.  A key with a
@@ -111,30 +117,35 @@ def merge_into_log(log: DataFrame, feed_rows: DataFrame, *, row_id_base: DataFra
     """
     if "source" not in log.columns:
         log = log.withColumn("source", F.lit("log"))
+    if "revision" not in log.columns:
+        log = log.withColumn("revision", F.lit(None).cast(REVISION_TYPE))
     latest = latest_per_key(feed_rows)
     upd = latest.select(*[F.col(k).alias(f"_f_{k}") for k in MERGE_KEY],
                         F.col("answer").alias("_f_answer"), F.col("tag").alias("_f_tag"),
-                        F.col("first_feed_id").alias("_f_first"))
+                        F.col("first_feed_id").alias("_f_first"),
+                        F.struct("received_at", "feed_id").alias("_f_revision"))
     cond = None
     for k in MERGE_KEY:
         part = F.col(k) == F.col(f"_f_{k}")
         cond = part if cond is None else cond & part
     base = row_id_base if row_id_base is not None else log.agg(
-        F.coalesce(F.max("row_id"), F.lit(-1)).alias("_max_row"))
-    # One row: the largest existing row_id.
+        F.coalesce(F.max(F.when(F.col("source") != "feed", F.col("row_id"))), F.lit(-1)).alias("_max_row"))
+    # One row: the largest row_id that did not come from a feed.
     joined = log.join(upd, cond, "full_outer").crossJoin(F.broadcast(base))
     # A feed-only key has no log columns; a matched log row has a non-NULL key.
     from_feed = F.col("_f_first").isNotNull() & F.col("user_id").isNull()
-    matched = F.col("_f_first").isNotNull() & F.col("user_id").isNotNull()
+    matched = (F.col("_f_first").isNotNull() & F.col("user_id").isNotNull()
+               & (F.col("revision").isNull() | (F.col("_f_revision") > F.col("revision"))))
     return joined.select(
         F.when(from_feed, F.col("_max_row") + 1 + F.col("_f_first")).otherwise(F.col("row_id")).alias("row_id"),
         *[F.when(from_feed, F.col(f"_f_{k}")).otherwise(F.col(k)).alias(k) for k in ("user_id", "item_id", "test_id")],
         F.when(from_feed | matched, F.col("_f_answer")).otherwise(F.col("answer")).alias("answer"),
         F.when(from_feed, F.col("_f_ts")).otherwise(F.col("ts")).alias("ts"),
-        F.when(from_feed, F.col("_f_tag")).otherwise(F.col("tag")).alias("tag"),
+        F.when(from_feed | (matched & (F.col("source") == "feed")), F.col("_f_tag")).otherwise(F.col("tag")).alias("tag"),
         F.when(from_feed, F.lit("feed"))
          .when(matched & (F.col("source") != "feed"), F.lit("updated"))
          .otherwise(F.col("source")).alias("source"),
+        F.when(from_feed | matched, F.col("_f_revision")).otherwise(F.col("revision")).alias("revision"),
     )
 
 

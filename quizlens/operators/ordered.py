@@ -29,7 +29,7 @@ from quizlens.functions.columns import epoch_seconds, user_order
 NULL_TIME_CHUNK_BASE = 1 << 50
 DEFAULT_CHUNK_SECONDS = 3600
 DEFAULT_NULL_CHUNK_ROWS = 1 << 20
-DEFAULT_BUCKETS = 64
+LEAST_BUCKETS, MOST_BUCKETS = 64, 1000
 
 
 def ordered_prefix(
@@ -107,7 +107,7 @@ def bucketed_prefix(
     groups: Sequence[str] = (),
     out: str = "before",
     total: str | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Sum of ``weight_col`` over rows strictly before each row, by ``order_col``.
 
@@ -115,9 +115,13 @@ def bucketed_prefix(
     spread over ``n_buckets`` buckets per group at approximate quantiles of
     ``order_col``; each bucket is ordered on its own and shifted by the total
     of the buckets before it, so no task sees more than about one bucket.
+    By default there are as many buckets as shuffle partitions, from 64 to 1000.
     With ``total``, the group's total weight is added under that name.
     """
     groups = list(groups)
+    if n_buckets is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = min(max(partitions, LEAST_BUCKETS), MOST_BUCKETS)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*groups).agg(
         F.percentile_approx(F.col(order_col), probs, 10000).alias("_bounds"))

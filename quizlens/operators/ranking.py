@@ -6,7 +6,7 @@
   without sorting the table in one task: rows are first counted per sort
   value, those counts get running totals from a bucketed prefix, and only
   the few values whose position range meets the band are expanded back to
-  rows.  Ties on the value are ordered by a unique id within that value.
+  rows.  Ties on the value are placed by a second prefix, over a unique id.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def position_band(df: DataFrame, value: str, *, tie: str = "user_id", half_width
     """Rows at 0-based positions ``N//2 - half_width`` .. ``N//2 + half_width - 1``.
 
     Positions follow ascending ``value``, ties by ascending ``tie``; the band
-    is clamped to ``0..N-1``.  ``value`` must be numeric.
+    is clamped to ``0..N-1``.  ``value`` and ``tie`` must be numeric, and
+    ``tie`` unique.
     """
     size = df.agg(F.count(F.lit(1)).alias("_N"))
     band = size.select(
@@ -42,9 +43,10 @@ def position_band(df: DataFrame, value: str, *, tie: str = "user_id", half_width
     hit = (ranked.crossJoin(F.broadcast(band))
            .filter((F.col("_before") <= F.col("_b")) & (F.col("_before") + F.col("_c") - 1 >= F.col("_a")))
            .select(value, "_before", "_a", "_b"))
-    candidates = df.join(F.broadcast(hit), [value], "inner")
-    within = Window.partitionBy(value).orderBy(F.col(tie).asc())
-    placed = candidates.withColumn(out, F.col("_before") + F.row_number().over(within) - 1)
+    candidates = df.join(F.broadcast(hit), [value], "inner").withColumn("_one", F.lit(1))
+    # Any number of rows may share a value, so they are not sorted in one task either.
+    placed = (bucketed_prefix(candidates, tie, "_one", groups=[value], out="_ahead")
+              .withColumn(out, F.col("_before") + F.col("_ahead")))
     return (placed.filter((F.col(out) >= F.col("_a")) & (F.col(out) <= F.col("_b")))
             .withColumn(out, F.col(out).cast("long"))
-            .drop("_before", "_a", "_b"))
+            .drop("_before", "_a", "_b", "_one", "_ahead"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from quizlens.functions.columns import order_struct, seconds_between
 from quizlens.operators import feed, stats
-from quizlens.sources.store import default_table_path, store
+from quizlens.sources.store import default_table_path, finished_versions, read_latest, store
 from quizlens.sources.tables import FEED_SCHEMA, read_table
-from quizlens.session import table_path
+from quizlens.session import new_job_folder, table_path
 
 TYPED_COLUMNS = ["feed_id", "received_at", "user_id", "item_id", "test_id", "answer", "ts", "tag"]
 LATE_AFTER_SECONDS = 24 * 3600
@@ -81,14 +81,21 @@ def clean_attempt_log(spark: SparkSession, base_dir: str, out_root: str | None =
 
 
 def merge_feed_into_log(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Upsert the loaded feed into the log and store the result as the new log version."""
+    """Upsert the loaded feed into the stored log and return the log's new version.
+
+    The first load under ``out_root`` starts from ``attempts``, each further
+    one from the newest stored version, so feeds add up.  Copies of an
+    attempt are dropped within one feed; one that a later feed sends again
+    counts as a new correction.  Without ``out_root`` every call starts anew.
+    """
+    root = out_root or new_job_folder(spark, "merge_feed_into_log")
     parsed = feed.parse_feed(read_feed(spark, base_dir))
     store(spark, parsed.filter(~F.col("valid")).select(*TYPED_COLUMNS, "reason"),
-          "merge_quarantine", _out(spark, out_root, "merge_quarantine"))
+          "merge_quarantine", f"{root}/merge_quarantine")
     kept = feed.dedupe_attempts(parsed.filter(F.col("valid")).select(*TYPED_COLUMNS))
-    merged = feed.merge_into_log(read_table(spark, base_dir, "attempts"), kept)
-    stored = store(spark, merged, "merged_log", _out(spark, out_root, "merged_log"))
-    return stored
+    path = f"{root}/merged_log"
+    log = read_latest(spark, path) if finished_versions(spark, path) else read_table(spark, base_dir, "attempts")
+    return store(spark, feed.merge_into_log(log, kept), "merged_log", path).drop("revision")
 
 
 def feed_late_rows(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
@@ -124,10 +131,10 @@ def holdout_last(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_summary_tables(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Write learner, item, sheet and tag summaries as tables; return them stacked."""
     log = read_table(spark, base_dir, "attempts")
-    stacked = stats.stacked_entity_stats(log)
     parts = []
-    for entity in stats.ENTITY_KEYS:
-        part = stacked.filter(F.col("entity") == entity)
+    for entity, key in stats.ENTITY_KEYS.items():
+        part = stats.entity_stats(log, key).select(
+            F.lit(entity).alias("entity"), F.col(key).cast("string").alias("entity_key"), "n_attempts", "answer_rate")
         parts.append(store(spark, part, f"{entity}_summary", _out(spark, out_root, f"{entity}_summary")))
     result = parts[0]
     for part in parts[1:]:

@@ -14,6 +14,8 @@ from quizlens.functions.columns import drop_hidden
 from quizlens.operators import quantiles, ranking, sequence, stats, trend
 from quizlens.operators.ordered import log_positions, ordered_prefix
 from quizlens.plans import activity
+from quizlens.session import new_job_folder
+from quizlens.sources.store import store
 from quizlens.sources.tables import read_table
 
 ROLLING_WINDOWS = (70, 100, 120)
@@ -142,24 +144,26 @@ def top_active_users(spark: SparkSession, base_dir: str, k: int = 9) -> DataFram
     return ranking.top_k(users, "n_attempts", k).select("rank", "user_id", "n_attempts")
 
 
+def _stored_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The learner summary, stored once because the positional selections read it several times."""
+    return store(spark, stats.user_stats(_log(spark, base_dir)), "learner_summary", new_job_folder(spark, "learner_summary"))
+
+
 def median_users_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten learners around the median attempt count."""
-    users = stats.user_stats(_log(spark, base_dir))
-    return ranking.position_band(users, "n_attempts").select(
+    return ranking.position_band(_stored_users(spark, base_dir), "n_attempts").select(
         "position", "user_id", "n_attempts", "answer_rate")
 
 
 def median_users_by_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten learners around the median answer rate."""
-    users = stats.user_stats(_log(spark, base_dir))
-    return ranking.position_band(users, "answer_rate").select(
+    return ranking.position_band(_stored_users(spark, base_dir), "answer_rate").select(
         "position", "user_id", "n_attempts", "answer_rate")
 
 
 def median_cohort_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learning curves of the ten median-count and the ten median-rate learners."""
-    log = _log(spark, base_dir)
-    users = stats.user_stats(log)
+    log, users = _log(spark, base_dir), _stored_users(spark, base_dir)
     chosen = (ranking.position_band(users, "n_attempts").select(F.lit("by_count").alias("cohort"), "user_id")
               .unionByName(ranking.position_band(users, "answer_rate")
                            .select(F.lit("by_rate").alias("cohort"), "user_id")))

@@ -263,7 +263,7 @@ def hourly_feed_windows(spark: SparkSession, base_dir: str, out_root: str | None
 def stored_log(spark: SparkSession, job: FeedStreamJob) -> DataFrame:
     """The merge-on-read training log of a streaming upsert job."""
     base = read_latest(spark, job.table("base_log"))
-    return feed.merge_into_log(base, job.attempts())
+    return feed.merge_into_log(base, job.attempts()).drop("revision")
 
 
 def stream_merge_feed_into_log(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from quizlens.operators import binning, evaluation, quantiles, sequence, stats, trend
+from quizlens.operators import binning, evaluation, quantiles, ranking, sequence, stats, trend
 from quizlens.operators.features import calendar_features
 from quizlens.operators.ordered import log_positions, ordered_prefix
 from quizlens.sources.tables import LOG_SCHEMA
@@ -208,3 +208,9 @@ def test_gap_across_a_daylight_saving_change(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     # Times are taken as written: two hours of wall clock.
     assert gaps[1][0] == 7200.0
+
+
+def test_median_band_inside_one_tied_value(spark):
+    df = spark.createDataFrame([(i, 3 if i < 40 else 7) for i in range(41)], "user_id long, n int").repartition(5)
+    got = ranking.position_band(df, "n", half_width=2).select("position", "user_id").collect()
+    assert sorted(map(tuple, got)) == [(18, 18), (19, 19), (20, 20), (21, 21)]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows
 from quizlens.operators import feed, quantiles, sequence, stats
-from quizlens.plans import sequences
+from quizlens.plans import ingestion, profile, sequences
 from quizlens.sources import tables
 from quizlens.sources.tables import FEATURE_SCHEMA, read_feature_table, read_interactions, read_table, write_csv
 
@@ -113,3 +114,38 @@ def test_values_that_end_in_a_line_break_are_invalid(spark):
     rows = [good] + [good[:i] + (good[i] + "\n",) + good[i + 1:] for i in (2, 3, 4, 5, 6, 7)]
     parsed = feed.parse_feed(spark.createDataFrame(rows, tables.FEED_SCHEMA))
     assert [r["valid"] for r in parsed.collect()] == [True] + [False] * 6
+
+
+def test_sketches_stay_near_the_exact_results(spark):
+    folder = data_dir("sf0.01")
+    exact, near = profile.dataset_profile(spark, folder).first(), profile.approx_dataset_profile(spark, folder).first()
+    assert near["n_rows"] == exact["n_rows"] and abs(near["rate_percent"] - exact["rate_percent"]) < 1e-9
+    for c in ("n_users", "n_items", "n_tests", "n_tags"):
+        assert abs(near[c] - exact[c]) <= 0.05 * exact[c]
+    gaps = sorted(r["elapsed"] for r in sequences.elapsed_seconds(spark, folder).where("elapsed > 5").collect())
+    found = {r["p"]: r["value"] for r in sequences.approx_gap_quartiles(spark, folder).collect()}
+    assert sorted(found) == [0.25, 0.5, 0.75]
+    for p, value in found.items():
+        first, last = bisect_left(gaps, value) + 1, bisect_right(gaps, value)
+        assert first <= last and first - 0.01 * len(gaps) <= p * len(gaps) <= last + 0.01 * len(gaps)
+
+
+def test_feeds_loaded_in_turn_add_up(spark, tmp_path):
+    """A made-up log of one attempt; the second feed corrects an attempt that the first one brought."""
+    ids, log = ("A010001001", "A010000001"), str(tmp_path / "log")
+    day = [dt.datetime(2022, 3, d) for d in range(1, 5)]
+    feeds = {"a": [(1, day[1], "1", *ids, "1", "2022-03-01 00:00:00", "5"), (2, day[1], "2", *ids, "0", "2022-03-01 00:00:00", "5")],
+             "b": [(3, day[2], "2", *ids, "1", "2022-03-01 00:00:00", "6")]}
+    for name, rows in feeds.items():
+        spark.createDataFrame([(0, 1, *ids, 0, day[0], 5)], tables.LOG_SCHEMA).write.parquet(str(tmp_path / name / "attempts.parquet"))
+        spark.createDataFrame(rows, tables.FEED_SCHEMA).write.parquet(str(tmp_path / name / "attempt_feed.parquet"))
+    columns = ["row_id", "user_id", "answer", "tag", "source"]
+
+    def load(name):
+        return sorted(map(tuple, ingestion.merge_feed_into_log(spark, str(tmp_path / name), out_root=log).select(columns).collect()))
+
+    assert load("a") == [(0, 1, 1, 5, "updated"), (3, 2, 0, 5, "feed")]
+    both = [(0, 1, 1, 5, "updated"), (3, 2, 1, 6, "feed")]
+    assert load("b") == both
+    # The older feed once more: nothing changes.
+    assert load("a") == both
