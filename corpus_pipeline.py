@@ -20,39 +20,47 @@ from quizlens.sources.tables import read_table
 LEAST_SCORE = 0.4
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but those whose ``doc_id`` is in ``ids``."""
-    dropped = checked_broadcast(stored(ids.select(F.col("doc_id").alias("dropped_id")), "dropped_documents"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+def _without(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """``docs`` but those marked as ``gone``.
+
+    Rows that share a ``doc_id``, or have none, leave only if all of them are
+    marked, so that no text is lost with another one's copy.
+    """
+    gone = marked.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.every("gone").alias("gone")).where("gone")
+    dropped = checked_broadcast(stored(gone.select("dropped_id"), "dropped_documents"))
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no known language."""
-    found = language_id.identify(docs, language_id.fit(docs))
-    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    own = {c: f"document_{c}" for c in ("lang_pred", "score") if c in docs.columns}
+    found = language_id.identify(docs.withColumnsRenamed(own), language_id.fit(docs))
+    known = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    return known.drop("lang_pred", "score").withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.duplicate_texts(docs).where("NOT kept"))
+    return _without(docs, exact_dedup.duplicate_texts(docs).select("doc_id", (~F.col("kept")).alias("gone")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, simhash_dedup.near_duplicates(docs).where("component_id <> doc_id"))
+    found = simhash_dedup.near_duplicates(docs)
+    return _without(docs, found.select("doc_id", (~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("gone")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Raise small sources towards equal weights by repeating their documents.
 
     The budget lets even the most lowered source pass once, so that every
-    document stays in the corpus.
+    document stays in the corpus.  Rows that share a ``doc_id``, or have none,
+    are repeated alike.
     """
     plan = source_mixing.mixing_plan(docs, entropy_gain=0.2, max_passes=1.5, budget_ratio=None)
-    passes = plan.groupBy("doc_id").agg(F.count(F.lit(1)).cast("int").alias("passes")).withColumnRenamed("doc_id", "planned_id")
-    return (docs.join(passes, docs["doc_id"] == passes["planned_id"])
-            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("pass_number"))
-            .drop("pass_number"))
+    passes = (plan.groupBy(F.col("doc_id").alias("planned_id")).agg(F.max("copy").alias("last"))
+              .select("planned_id", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("copy")))
+    return docs.join(passes, docs["doc_id"].eqNullSafe(passes["planned_id"])).select(*(docs[c] for c in docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

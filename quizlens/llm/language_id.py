@@ -33,8 +33,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Train on about ``texts_per_language`` texts of every language of ``labelled``.
 
-    The sample is the same in every run.  Rows without text or language are
-    ignored; without any rows left the model knows no language.
+    The sample is the same in every run and holds copies of a text once.  Rows
+    without text or language are ignored; without any rows left the model
+    knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text <> ''")
     counts = {r["lang"]: r["count"] for r in labelled.select(F.col(lang_col).alias("lang")).dropna().groupBy("lang").count().collect()}
@@ -47,7 +48,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     windows = [F.substring(data, F.pmod(F.xxhash64("text", F.lit(i)), room).cast("int") + 1, F.lit(TRAINING_WINDOW))
                for i in range(WINDOWS_PER_TEXT)]
     sample = sorted({(r["lang"], bytes(w)) for r in
-                     rows.where(text_hash < shares[F.col("lang")] * (1 << 30)).select("lang", F.array(*windows).alias("windows")).collect()
+                     rows.where(text_hash < shares[F.col("lang")] * (1 << 30)).select("lang", F.array(*windows).alias("windows")).distinct().collect()
                      for w in r["windows"]})
     languages = sorted({lang for lang, _ in sample})
     if not languages:
