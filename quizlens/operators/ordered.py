@@ -42,6 +42,7 @@ def ordered_prefix(
     with_prev_ts: bool = False,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     null_chunk_rows: int = DEFAULT_NULL_CHUNK_ROWS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Running position and running sums of every row within ``keys``.
 
@@ -50,6 +51,9 @@ def ordered_prefix(
     each ``name -> expression`` in ``sums``, the inclusive running sum under
     ``name``.  With ``with_prev_ts`` it also has ``prev_ts``: the time of the
     previous row in the order (NULL on the first row).
+
+    ``source`` (default ``df``) is the table the chunk totals are taken from,
+    when ``df`` is that table with extra columns already computed.
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -59,8 +63,8 @@ def ordered_prefix(
         .otherwise(F.floor(epoch_seconds(ts) / F.lit(chunk_seconds)))
         .cast("long")
     )
-    base = df.select("*", chunk.alias("_chunk"),
-                     *[expr.cast("long").alias(f"_v_{name}") for name, expr in sums.items()])
+    helpers = [chunk.alias("_chunk"), *[expr.cast("long").alias(f"_v_{name}") for name, expr in sums.items()]]
+    base = df.select("*", *helpers)
 
     local_window = Window.partitionBy(*keys, "_chunk").orderBy(*user_order(ts, row_id))
     running = local_window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -74,7 +78,8 @@ def ordered_prefix(
     totals_aggs += [F.sum(f"_v_{name}").alias(f"_cs_{name}") for name in sums]
     if with_prev_ts:
         totals_aggs.append(F.max(ts).alias("_cmax"))
-    totals = base.groupBy(*keys, "_chunk").agg(*totals_aggs)
+    summed = base if source is None else source.select("*", *helpers)
+    totals = summed.groupBy(*keys, "_chunk").agg(*totals_aggs)
 
     chunk_window = Window.partitionBy(*keys).orderBy("_chunk")
     earlier = chunk_window.rowsBetween(Window.unboundedPreceding, -1)

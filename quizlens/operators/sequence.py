@@ -117,7 +117,8 @@ def memory_features(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> Da
     (``prior_*``) and per learner and tag (``prior_tag_*``; NULL for a NULL
     tag).  A row's own answer never affects its own features.  The two
     running sums are chained (the second runs on the output of the first),
-    so no join is needed to bring them together.
+    so no join is needed to bring them together; both take their chunk totals
+    from ``log`` itself.
     """
     keys = list(keys)
     per_user = ordered_prefix(log, keys, {"mem_cum_n": answered_flag(), "mem_cum_c": correct_flag()})
@@ -125,7 +126,8 @@ def memory_features(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> Da
         *[c for c in per_user.columns if c not in ("mem_cum_n", "mem_cum_c", "seq")],
         (F.col("mem_cum_n") - answered_flag()).alias("prior_n"),
         (F.col("mem_cum_c") - correct_flag()).alias("prior_correct"))
-    both = ordered_prefix(per_user, [*keys, "tag"], {"mem_tag_n": answered_flag(), "mem_tag_c": correct_flag()})
+    both = ordered_prefix(per_user, [*keys, "tag"], {"mem_tag_n": answered_flag(), "mem_tag_c": correct_flag()},
+                          source=log)
     has_tag = F.col("tag").isNotNull()
     tag_n = F.when(has_tag, F.col("mem_tag_n") - answered_flag())
     tag_c = F.when(has_tag, F.col("mem_tag_c") - correct_flag())
