@@ -19,15 +19,19 @@ HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 LEAST_VALUE = 8
 KINDS = ("assign", "access", "hex", "random")
 
-# Strings without white space that may be keys, long enough to judge.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# Strings without white space that may be keys.  A token of a random string holds
+# 7 to 8 bits in any alphabet, so a key of about 60 bits has at least 8 tokens.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
+LEAST_TOKENS = 8
 CHARS_PER_TOKEN = 2.0
+# Vocabularies hold most numbers of two or three digits.  Fewer than 18 digits have
+# less than 60 bits: card, account and phone numbers.
+DIGITS_PER_TOKEN = 3.0
+LEAST_DIGITS = 18
 # Digests of the usual hash functions and UUIDs are random but no secrets.
 DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
-# Identifiers consist of words and numbers: few changes between letter cases and digits.
-PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-LEAST_PART = 3.5
+PART = re.compile(r"[A-Za-z0-9]+")
 
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -42,11 +46,22 @@ def load_ranks(data: bytes):
 
 
 def looks_random(text: str, encoding) -> bool:
-    """True for a string that is no digest or identifier and needs many tokens for its length."""
-    parts = PART.findall(text)
-    if DIGEST.fullmatch(text) or not parts or sum(map(len, parts)) >= LEAST_PART * len(parts):
-        return False
-    return len(text) < CHARS_PER_TOKEN * len(encoding.encode_ordinary(text))
+    """True for a string that is no digest and needs many tokens for its length.
+
+    Parts between signs that are a single token are words or numbers of an
+    identifier, path or date, and do not count.
+    """
+    length = tokens = 0
+    for part in PART.findall(text):
+        n = len(encoding.encode_ordinary(part))
+        if n > 1:
+            length += len(part)
+            tokens += n
+    if text.isdecimal():
+        random = length >= LEAST_DIGITS and length < DIGITS_PER_TOKEN * tokens
+    else:
+        random = tokens >= LEAST_TOKENS and length < CHARS_PER_TOKEN * tokens
+    return random and not DIGEST.fullmatch(text)
 
 
 def find_secrets(text: str, encoding) -> list[tuple[str, int, int]]:

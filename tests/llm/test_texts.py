@@ -90,6 +90,22 @@ def test_secrets():
         assert [k for k, _ in found(harmless)] == []
 
 
+def test_random_strings_of_any_alphabet():
+    """The keys are drawn at random for this test."""
+    with open(ranks_path(), "rb") as file:
+        encoding = secret_scan.load_ranks(file.read())
+    rng = random.Random(6)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for letters, length, least in ((lower, 32, 0.9), (upper, 32, 0.95), (digits, 24, 0.95), (upper + "234567", 32, 0.99),
+                                   (lower + upper + digits, 16, 0.95), (upper + "234567", 16, 0.95)):
+        keys = ["".join(rng.choices(letters, k=length)) for _ in range(300)]
+        found = [secret_scan.find_secrets(f"go {key} now", encoding) == [("random", 3, 3 + length)] for key in keys]
+        assert np.mean(found) >= least, (letters, length)
+    for harmless in ("2024-01-15-10-30-45-001", "4111111111111111", "0" * 30, "docs/en/reference/index/page", "getUserByIdAndName",
+                     "Donaudampfschifffahrtsgesellschaft", "application/x-www-form-urlencoded"):
+        assert secret_scan.find_secrets(harmless, encoding) == []
+
+
 def test_secret_scan_handles_any_row(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "secret=0123456789", "x")], "doc_id long, text string, spans string")
     got = {r["doc_id"]: len(r["spans"]) for r in secret_scan.scan(docs, ranks_path()).collect()}
