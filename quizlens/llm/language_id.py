@@ -38,7 +38,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     knows no language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text <> ''")
-    counts = {r["lang"]: r["count"] for r in labelled.select(F.col(lang_col).alias("lang")).dropna().groupBy("lang").count().collect()}
+    # Copies count once here as well, or a language with many of them would lose its sample.
+    distinct = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in distinct.collect()}
     if not counts:
         return LanguageModel([], None)
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))))

@@ -70,6 +70,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, unknown).collect()} == {"und"}
 
 
+def test_copies_take_no_language_out_of_the_sample(spark):
+    rows = [(f"kala mano {i}", "aa") for i in range(60)] + [("tiki palu", "aa")] * 30_000 + [(f"grimm horst {i}", "bb") for i in range(60)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=30)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_secrets():
     """The credentials are made up for this test."""
     with open(ranks_path(), "rb") as file:
