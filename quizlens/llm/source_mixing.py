@@ -25,10 +25,15 @@ BLOCK_TOKENS = 1_000_000    # budget of an output block
 BISECTIONS = 25
 BISECTIONS_PER_PASS = 5
 
+# Thai to Myanmar, Khmer, Japanese and Chinese, which put no spaces between words.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+# One character of these, up to four other letters, up to three digits, or a run of signs.
+PIECE = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]{{1,4}}|\p{{N}}{{1,3}}|[^\s\p{{Z}}\p{{L}}\p{{M}}\p{{N}}]+"
 
-def word_count(text: Column) -> Column:
-    """Words between ASCII white space, a stand-in for tokens; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+def piece_count(text: Column) -> Column:
+    """Token-like pieces of a text in any script, a stand-in for tokens; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(PIECE)), F.lit(0)).cast("long")
 
 
 def _measures(totals: DataFrame, exponents: list[float], all_tokens: int) -> dict[float, tuple[float, float, float]]:
@@ -86,7 +91,7 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     nothing: each goes out once, with its source if that has tokens, else in
     block 0 at weight 0.  Rows that repeat an id are documents of their own.
     """
-    count = word_count(F.col("text")) if tokens is None else tokens
+    count = piece_count(F.col("text")) if tokens is None else tokens
     own = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                              F.coalesce(count, F.lit(0)).cast("long").alias("tokens")), "mixing_tokens")
     totals = stored(own.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mixing_totals")

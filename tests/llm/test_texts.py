@@ -182,7 +182,7 @@ def test_mixing(spark):
     used = plan.groupby("source", dropna=False)["n_tokens"].sum() / plan["n_tokens"].sum()
     weight = plan.groupby("source", dropna=False)["weight"].first()
     assert abs(used - weight).max() < 0.005 and weight.sum() == pytest.approx(1)
-    tokens = docs.groupBy("source").agg(F.sum(source_mixing.word_count(F.col("text"))).alias("t")).toPandas().set_index("source")["t"]
+    tokens = docs.groupBy("source").agg(F.sum(source_mixing.piece_count(F.col("text"))).alias("t")).toPandas().set_index("source")["t"]
     share = tokens[tokens > 0] / tokens.sum()
     entropy = [-sum(p * math.log(p) for p in x if p > 0) for x in (share, weight)]
     assert entropy[1] == pytest.approx(entropy[0] + 0.3 * (math.log(3) - entropy[0]), abs=1e-4)
@@ -193,6 +193,13 @@ def test_mixing(spark):
     assert source_mixing.mixing_plan(docs.limit(0)).collect() == []
 
 
+def test_mixing_counts_unspaced_scripts(spark):
+    texts = {"这是没有空格的句子。": 10, "ภาษาไทย": 7, "日本語のテスト": 7, "two words": 3, "a1234, é": 5, " \u3000\n": 0}
+    docs = spark.createDataFrame([(t, t, "x") for t in texts], "doc_id string, text string, source string")
+    plan = source_mixing.mixing_plan(docs, budget_ratio=None).where("copy = 0")
+    assert {r["doc_id"]: r["n_tokens"] for r in plan.collect()} == texts
+
+
 def test_fixity_audit_finds_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x.example/{i}", "<p>" * (i % 50)) for i in range(400)] + [(None, None, None)] * 2,
                                   "page_id long, url string, html string")
