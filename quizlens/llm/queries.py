@@ -6,10 +6,13 @@ operator's result for every row.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizlens.llm import bpe_codec, exact_dedup, language_id, secret_scan, simhash_dedup, source_mixing, vector_dedup
+from quizlens.llm import (bpe_codec, exact_dedup, language_id, passage_quality, secret_scan, simhash_dedup, source_mixing, token_alignment,
+                          vector_dedup)
 from quizlens.sources.tables import read_table
 
 
@@ -33,9 +36,14 @@ def simhash_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return simhash_dedup.near_duplicates(read_table(spark, base_dir, "documents"))
 
 
+def fold(doc_id: Column, folds: int) -> Column:
+    """A fixed number from 0 to ``folds`` - 1 for every document."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, left out of training."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+    return fold(doc_id, 4) == 2
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +77,20 @@ def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate links and groups of all embeddings with the same label."""
     return vector_dedup.near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of four fifths of them.
+
+    ``predicted`` is 1 from a score of 0.3 on: only clear junk is marked 0.
+    """
+    docs, held_out = read_table(spark, base_dir, "documents"), fold(F.col("doc_id"), 5) == 0
+    model = passage_quality.fit(docs, read_table(spark, base_dir, "labels").where(~held_out), "quality")
+    return passage_quality.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie on each other in every document, and how common their links are."""
+    index = token_alignment.link_index(read_table(spark, base_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return token_alignment.document_links(index, token_alignment.pair_counts(index))
