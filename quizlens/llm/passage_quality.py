@@ -33,13 +33,13 @@ FEATURES = CLASSES * CLASSES + 2
 def passage_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A row of features for each passage of ``texts``, and the number of passages of each text.
 
-    Passages are cut every ``PASSAGE`` bytes.  An empty text has one passage with zeros.
+    A text is cut into equal passages of at most ``PASSAGE`` bytes.  An empty text has one passage with zeros.
     """
     lengths = np.array([len(t) for t in texts], np.int64)
     counts = np.maximum(1, -(-lengths // PASSAGE))
     data = np.frombuffer(b"".join(texts), np.uint8)
     place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    owner = np.repeat(np.cumsum(counts) - counts, lengths) + place // PASSAGE
+    owner = np.repeat(np.cumsum(counts) - counts, lengths) + place * np.repeat(counts, lengths) // np.repeat(lengths, lengths)
     total = int(counts.sum())
     sizes = np.bincount(owner, minlength=total)
     out = np.zeros((total, FEATURES), np.float32)
