@@ -4,8 +4,8 @@ Spark splits the texts into the tokenizer's words and counts them.  Each word
 of the table is encoded once, and its ids take the place of the word wherever
 it stands.  The table holds the most frequent words up to a fixed number, so
 that every task can carry it and no text is shuffled; the words beyond it,
-each a rarity, are encoded once per batch of texts.  Decoding joins ids with
-the table of vocabulary pieces.
+each a rarity, are encoded once per batch of texts.  Decoding looks ids up in
+the table of vocabulary pieces, within Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from quizlens.llm.common import stored
 
@@ -41,7 +40,7 @@ def word_pattern(added: list[str]) -> str:
     """Java pattern of the words of a text; ``added`` tokens are words that nothing else may run into."""
     added = sorted(map(re.escape, added), key=len, reverse=True)
     stop = "|".join(added) or r"(?!)"
-    return (rf"{stop}|'(?:s|t|re|ve|m|ll|d)| ?\p{{L}}++| ?\p{{N}}++| ?(?:(?!{stop}){SIGN})+"
+    return (rf"{stop}|'(?:s|t|re|ve|m|ll|d)| ?\p{{L}}++| ?\p{{N}}++| ?(?:(?!{stop}){SIGN})++"
             rf"|{SPACE}+(?={stop}|{SPACE}|\z)|{SPACE}+")
 
 
@@ -120,20 +119,23 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
         known = table["word"].combine_chunks()
         known_ids = table["ids"].combine_chunks()
         for batch in batches:
+            # Distinct words of the whole batch: each is looked up or encoded once.
+            lists = batch.column(1)
+            words = lists.flatten().dictionary_encode()
+            at = pc.index_in(words.dictionary, value_set=known)
+            rare = at.is_null()
+            ids = pa.concat_arrays([known_ids, encoder(words.dictionary.filter(rare))])
+            place = at.fill_null(0).to_numpy().copy()
+            rare = rare.to_numpy(zero_copy_only=False)
+            place[rare] = len(known) + np.arange(rare.sum())
+            place = place[words.indices.to_numpy()]
+            edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
             for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                lists = part.column(1)
-                words = lists.flatten()
-                at = pc.index_in(words, value_set=known)
-                rare = words.filter(at.is_null()).dictionary_encode()
-                ids = pa.concat_arrays([known_ids, encoder(rare.dictionary)])
-                place = at.fill_null(0).to_numpy().copy()
-                place[at.is_null().to_numpy(zero_copy_only=False)] = len(known) + rare.indices.to_numpy()
-                found = ids.take(pa.array(place))
+                own = edges[start:start + 501]
+                found = ids.take(pa.array(place[own[0]:own[-1]]))
                 ends = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False))])
-                edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(
-                    pa.array(ends[edges].astype(np.int32)), found.flatten())], [id_col, "ids"])
+                yield pa.record_batch([batch.column(0).slice(start, 500), pa.ListArray.from_arrays(
+                    pa.array(ends[own - own[0]].astype(np.int32)), found.flatten())], [id_col, "ids"])
 
     rows = docs.select(F.col(id_col), words.alias("words"))
     return rows.mapInArrow(run, f"{id_col} {rows.schema[id_col].dataType.simpleString()}, ids array<int>")
@@ -149,12 +151,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def piece_table(definition: str) -> pa.BinaryArray:
+def piece_table(definition: dict) -> list[bytes]:
     """The bytes of every id of the vocabulary, by id."""
-    known, alphabet = json.loads(definition), byte_alphabet()
-    pieces = {i: bytes(alphabet[c] for c in piece) for piece, i in known["model"]["vocab"].items()}
-    pieces |= {t["id"]: t["content"].encode() for t in known["added_tokens"]}
-    return pa.array([pieces.get(i, b"") for i in range(max(pieces) + 1)], pa.binary())
+    alphabet = byte_alphabet()
+    pieces = {i: bytes(alphabet[c] for c in piece) for piece, i in definition["model"]["vocab"].items()}
+    pieces |= {t["id"]: t["content"].encode() for t in definition["added_tokens"]}
+    return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
@@ -164,26 +166,10 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> Dat
     lists give an empty text, ids outside the vocabulary nothing.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        pieces = piece_table(file.read())
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
-    columns = [c for c in encoded.columns if c != "decoded"]
-
-    def run(batches):
-        pieces = shared.value
-        for batch in batches:
-            texts = []
-            for start in range(0, batch.num_rows, 1000):
-                lists = batch.column(ids_col).slice(start, 1000)
-                ids = lists.flatten()
-                ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(pieces))), ids, None)
-                found = pieces.take(ids).fill_null(b"")
-                ends = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False))])
-                edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))])
-                whole = b"".join(found.to_pylist()) if found.offset else found.buffers()[2]
-                whole = memoryview(whole) if whole is not None else memoryview(b"")
-                cuts = ends[edges]
-                texts += [str(whole[a:b], "utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
-            yield pa.record_batch([*(batch.column(c) for c in columns), pa.array(texts, pa.string())], [*columns, "decoded"])
-
-    rows = encoded.select(*columns)
-    return rows.mapInArrow(run, StructType([*rows.schema.fields, StructField("decoded", StringType())]))
+        pieces = piece_table(json.load(file))
+    # Pieces may hold parts of characters, so they are joined in hexadecimal.
+    # The split of a constant is done once, when Spark plans the query.
+    table = F.split(F.lit(",".join(p.hex() for p in pieces)), ",")
+    joined = F.array_join(F.transform(F.col(ids_col), lambda i: F.get(table, i)), "")
+    text = F.make_valid_utf8(F.unhex(F.coalesce(joined, F.lit(""))).cast("string"))
+    return encoded.select(*(c for c in encoded.columns if c != "decoded"), text.alias("decoded"))
