@@ -12,6 +12,7 @@ counts to every document.
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import os
 import re
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from quizlens.llm.common import stored
 
 BLOCK_DOCS = 4096           # documents of a block at most: 64 words of 64 bits
-BLOCK_BYTES = 12 << 20      # a block ends with the text that passes this size
+BLOCK_BYTES = 4 << 20       # a block ends with the text that passes this size
 # The split rule of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -59,6 +60,12 @@ class Vocabularies:
         self.written = pa.array([f"{i}{end}".encode() for n, ends in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")) for end in ends for i in range(n)], pa.binary())
 
 
+@functools.cache
+def vocabularies(folder: str) -> Vocabularies:
+    """Loaded once in each worker, for all its tasks."""
+    return Vocabularies(folder)
+
+
 def offsets(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
 
@@ -243,7 +250,7 @@ def link_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: s
     that one of the tokenizers doesn't spell as they are, have no tokens.
     """
     def run(batches):
-        known, block = Vocabularies(folder), TaskContext.get().partitionId() << 32
+        known, block = vocabularies(folder), TaskContext.get().partitionId() << 32
         for batch in batches:
             ends = offsets(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
             start = 0

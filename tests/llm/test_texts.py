@@ -14,7 +14,8 @@ from quizlens.llm import (bpe_codec, byte_gru, chat_format, language_id, secret_
                           warc_fixity)
 
 ODD_TEXTS = [None, "", " ", "\n\n  a  b\t\tc \n", "it's we'll 'S x's", "<|endoftext|>", "a <|endoftext|>  <|endoftext|>!!<|endoftext|> \n",
-             "!<|x", "été 漢字かな \U0001F600\U0001F600", "a  b  c\x85d\x1ce", "x" * 3000, "1234 ½ ² ٣", "é ‍ -- ...'", "word " * 20_000]
+             "!<|x", "été 漢字かな \U0001F600\U0001F600", "a  b  c\x85d\x1ce", "x" * 3000, "1234 ½ ² ٣", "é ‍ -- ...'", "word " * 20_000,
+             "\U0001F600-" * 20_000 + " -\U0001F600" * 5000]
 
 
 def ranks_path():
@@ -118,41 +119,65 @@ def test_secret_scan_handles_any_row(spark):
     assert got == {1: 0, 2: 0, None: 1}
 
 
-def test_chats_from_transcripts(spark):
-    """The conversations are made up for this test."""
+def transcript(turns: list[tuple[str, str, str]]) -> tuple[str, list[str]]:
+    """The text of (role, marker, text) turns, and the state of each of its lines."""
+    states = [("" if i else "*" if marker else "+") + role for role, marker, text in turns for i, _ in enumerate(text.split("\n"))]
+    return "\n".join(marker + text for _, marker, text in turns), states
+
+
+def test_chats_keep_every_character(spark):
+    """The conversations are made up for this test: 1,000 speaker names, words before colons, blank lines, long talks."""
     rng = random.Random(3)
-    rows = []
-    for i in range(60):
-        names = rng.choice([("User", "Assistant"), ("Q", "A")])
-        lines, roles = [], []
-        for turn in range(6):
-            role = ("user", "assistant")[turn % 2]
-            lines += [f"{names[turn % 2]}: what now?" if turn % 2 == 0 else f"{names[1]}: do this.", "and more of it"][:1 + turn % 2]
-            roles += ["+" + role, role][:1 + turn % 2]
-        rows.append((i, lines, roles))
-    model = chat_format.fit(spark.createDataFrame(rows, "id long, lines array<string>, roles array<string>"))
-    texts = [(1, "User: what now?\nAssistant: do this.\n\nand more of it"), (2, None), (3, " \n"), (4, "Q: why?\nA: so.")]
+    texts = ["what now?", "Note: the build fails?", "do this.\n\n    indented\n\nTodo: more of it", "Warning: hot\n", "so.", "  why is that"]
+    names = [f"{rng.choice(['Ann', 'Bo', 'Zoë', 'Lee'])} {i}" for i in range(1000)]
+
+    def talk(turns):
+        users = rng.sample(names, 2)
+        return [(("user", "assistant")[k % 2], "" if rng.random() < 0.05 else (f"{rng.choice(users)}: ", "Agent: ")[k % 2], rng.choice(texts)) for k in range(turns)]
+
+    rows = [(i, *transcript(talk(12)), "x") for i in range(900)]
+    model = chat_format.fit(spark.createDataFrame(rows, "id long, text string, roles array<string>, turns string"))
+    talks = {i: talk(200 if i == 0 else 10) for i in range(40)}
+    data = [(i, transcript(t)[0], "x") for i, t in talks.items()]
+    got = {r["conv_id"]: r for r in chat_format.format_chats(spark.createDataFrame(data + data[:1], "conv_id long, text string, known string"), model).collect()}
+    right = [(t["role"], t["text"]) in {(role, text) for role, _, text in talks[i]} for i, r in got.items() for t in r["turns"]]
+    assert sum(right) / sum(len(t) for t in talks.values()) >= 0.9
+    for i, r in got.items():
+        # Whatever is cut is a marker of this transcript.
+        rest = data[i][1]
+        for t in r["turns"]:
+            marker, found, rest = rest.partition(t["text"])
+            assert found == t["text"] and (marker.lstrip("\n") == "" or marker.lstrip("\n") in {m for _, m, _ in talks[i]})
+        assert rest == ""
+    assert sum(len(t["text"]) for t in got[0]["turns"]) >= sum(len(text) for _, _, text in talks[0])
+
+
+def test_chats_of_odd_transcripts(spark):
+    rows = [(i, *transcript([("user", "User: ", "why?"), ("assistant", "Bot: ", "so.\nand so")])) for i in range(30)]
+    model = chat_format.fit(spark.createDataFrame(rows, "id long, text string, roles array<string>"))
+    texts = [(1, "User: why?\nBot: so.\n\nand so"), (2, None), (3, " \n"), (4, "User: " + "why " * 100_000), (5, "\n\nUser: why?"), (None, "why?")]
     got = {r["conv_id"]: r for r in chat_format.format_chats(spark.createDataFrame(texts, "conv_id long, text string"), model).collect()}
-    assert got[1]["chat"] == "<|user|>\nwhat now?<|end|>\n<|assistant|>\ndo this.\nand more of it<|end|>\n"
-    assert [t["role"] for t in got[4]["turns"]] == ["user", "assistant"]
+    assert got[1]["chat"] == "<|user|>\nwhy?<|end|>\n<|assistant|>\nso.\n\nand so<|end|>\n"
     assert got[2]["turns"] == got[3]["turns"] == [] and got[2]["chat"] == ""
+    assert got[4]["turns"][0]["text"] == "why " * 100_000 and got[5]["turns"][0]["text"] == "why?" and len(got) == 6
+    assert chat_format.format_chats(spark.createDataFrame([], "conv_id long, text string"), model).collect() == []
+    nothing = chat_format.fit(spark.createDataFrame([], "id long, text string, roles array<string>"))
+    assert len(chat_format.format_chats(spark.createDataFrame(texts[:1], "conv_id long, text string"), nothing).collect()) == 1
 
 
 def test_best_path_is_the_best_of_all():
     from itertools import product
 
-    rng = random.Random(4)
-    states = ["+user", "user", "+assistant", "assistant"]
-    model = {"states": states} | {("next", a): {b: -rng.random() for b in states} for a in ["start", *states]}
-    model |= {(f"f{i}", s): {"?": -rng.random() * 3} for i in range(3) for s in states}
-    lines = ["a", "b", "c", "d"]
+    rng = np.random.default_rng(4)
+    shown, follow, n = rng.random((4, len(chat_format.STATES))), rng.random((len(chat_format.STATES) + 1, len(chat_format.STATES))), len(chat_format.STATES)
 
     def score(path):
-        if path[0][0] != "+" or any(b[0] != "+" and a.lstrip("+") != b for a, b in zip(path, path[1:])):
+        names = [chat_format.STATES[s] for s in path]
+        if names[0][0] not in "*+" or any(b[0] not in "*+" and a.lstrip("*+") != b for a, b in zip(names, names[1:])):
             return -math.inf
-        return sum(model["next", a][b] + sum(model[f"f{i}", b]["?"] for i in range(3)) for a, b in zip(["start", *path], path))
+        return sum(follow[a + 1 if i else 0, b] + shown[i, b] for i, (a, b) in enumerate(zip([0, *path], path)))
 
-    assert tuple(chat_format.likeliest_states(lines, model)) == max(product(states, repeat=4), key=score)
+    assert tuple(chat_format.likeliest_states(shown, follow)) == max(product(range(n), repeat=4), key=score)
 
 
 def test_rollups_follow_changes_once(spark, tmp_path):
