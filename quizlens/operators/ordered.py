@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quizlens.functions.columns import epoch_seconds, user_order
+from quizlens.functions.columns import epoch_seconds, order_struct, user_order
 
 # Chunk numbers for rows with a NULL time start here, after every real hour.
 NULL_TIME_CHUNK_BASE = 1 << 50
@@ -40,6 +40,7 @@ def ordered_prefix(
     ts: str = "ts",
     row_id: str = "row_id",
     with_prev_ts: bool = False,
+    previous: Sequence[str] = (),
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     null_chunk_rows: int = DEFAULT_NULL_CHUNK_ROWS,
     source: DataFrame | None = None,
@@ -50,7 +51,8 @@ def ordered_prefix(
     result has every input column plus ``seq`` (1-based position) and, for
     each ``name -> expression`` in ``sums``, the inclusive running sum under
     ``name``.  With ``with_prev_ts`` it also has ``prev_ts``: the time of the
-    previous row in the order (NULL on the first row).
+    previous row in the order (NULL on the first row).  ``previous`` names
+    columns whose value on that row is added in the same way, as ``prev_<name>``.
 
     ``source`` (default ``df``) is the table the chunk totals are taken from,
     when ``df`` is that table with extra columns already computed.
@@ -72,12 +74,16 @@ def ordered_prefix(
     local_cols += [F.sum(f"_v_{name}").over(running).alias(f"_l_{name}") for name in sums]
     if with_prev_ts:
         local_cols.append(F.lag(ts).over(local_window).alias("_lprev"))
+    if previous:
+        local_cols.append(F.lag(F.struct(*previous)).over(local_window).alias("_lrow"))
     local = base.select("*", *local_cols)
 
     totals_aggs = [F.count(F.lit(1)).alias("_cn")]
     totals_aggs += [F.sum(f"_v_{name}").alias(f"_cs_{name}") for name in sums]
     if with_prev_ts:
         totals_aggs.append(F.max(ts).alias("_cmax"))
+    if previous:
+        totals_aggs.append(F.max_by(F.struct(*previous), order_struct(ts, row_id)).alias("_crow"))
     summed = base if source is None else source.select("*", *helpers)
     totals = summed.groupBy(*keys, "_chunk").agg(*totals_aggs)
 
@@ -88,6 +94,8 @@ def ordered_prefix(
                     for name in sums]
     if with_prev_ts:
         offset_cols.append(F.lag("_cmax").over(chunk_window).alias("_oprev"))
+    if previous:
+        offset_cols.append(F.lag("_crow").over(chunk_window).alias("_orow"))
     offsets = totals.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                             F.col("_chunk").alias("_k_chunk"), *offset_cols)
 
@@ -101,6 +109,8 @@ def ordered_prefix(
     out_cols += [(F.col(f"_o_{name}") + F.col(f"_l_{name}")).cast("long").alias(name) for name in sums]
     if with_prev_ts:
         out_cols.append(F.when(F.col("_lseq") == 1, F.col("_oprev")).otherwise(F.col("_lprev")).alias("prev_ts"))
+    for name in previous:
+        out_cols.append(F.when(F.col("_lseq") == 1, F.col("_orow")[name]).otherwise(F.col("_lrow")[name]).alias(f"prev_{name}"))
     return joined.select(*out_cols)
 
 
@@ -174,3 +184,18 @@ def log_positions(log: DataFrame, *, user: str = "user_id", ts: str = "ts",
     positioned = with_seq.join(user_offsets, [user], "inner")
     return positioned.withColumn("position", (F.col("_user_before") + F.col("seq")).cast("long")) \
                      .drop("_user_before")
+
+
+def dense_numbers(df: DataFrame, column: str, out: str) -> DataFrame:
+    """The distinct non-null values of ``column``, numbered from 0 without gaps as ``out``.
+
+    Values are dealt to buckets by hash and numbered within each; a table of at most
+    ``MOST_BUCKETS`` rows shifts every bucket behind the ones before it.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(max(partitions, LEAST_BUCKETS), MOST_BUCKETS)
+    values = df.where(F.col(column).isNotNull()).select(column).distinct().withColumn("_bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = values.groupBy("_bucket").count().select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    local = values.withColumn("_place", F.row_number().over(Window.partitionBy("_bucket").orderBy(column)))
+    return local.join(F.broadcast(offsets), "_bucket").select(column, (F.col("_offset") + F.col("_place") - 1).cast("long").alias(out))

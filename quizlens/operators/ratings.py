@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quizlens.session import new_job_folder
+from quizlens.sources.store import written_once
 
 TOLERANCE = 1e-5            # largest movement of a logarithm in the last round
 MOST_ROUNDS = 300
@@ -25,12 +25,6 @@ MEMORY = 5                  # earlier rounds that a new start is mixed from
 SETTLE = 3                  # rounds before mixing starts
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = new_job_folder(df.sparkSession, "ratings")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _step(own: DataFrame, key: str, pairs: DataFrame, others: DataFrame, other_key: str, sign: int) -> DataFrame:
     """``own`` (``key``, n_correct, value) with ``moved``: a Newton step towards the best values, ``others`` being fixed."""
     value, other = F.col("value"), F.col("other_value")
@@ -53,7 +47,7 @@ def fit_ratings(log: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     Only answers 0 or 1 to a known question count, repeated rows each time.
     """
     answered = log.where(F.col("answer").isin(0, 1) & F.col("item_id").isNotNull() & F.col("user_id").isNotNull())
-    pairs = _stored(answered.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("answer").alias("c")))
+    pairs = written_once(answered.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.sum("answer").alias("c")), "answered_pairs")
     entry = "struct<result:double,moved:double>"
 
     def start(kind: str, key: str) -> DataFrame:
@@ -61,18 +55,18 @@ def fit_ratings(log: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         return pairs.groupBy(key).agg(F.sum("n").alias("n_answers"), F.sum("c").alias("n_correct")).select(
             F.lit(kind).alias("kind"), *ids, "n_answers", "n_correct", F.lit(0.0).alias("value"), F.array().cast(f"array<{entry}>").alias("past"))
 
-    state = _stored(start("learner", "user_id").unionByName(start("question", "item_id")))
+    state = written_once(start("learner", "user_id").unionByName(start("question", "item_id")), "ratings")
     if state.isEmpty():
         return state.select("kind", F.lit("").alias("id"), "n_answers", "n_correct", F.exp("value").alias("rating"))
     moves = F.transform("past", lambda p: p["moved"])
     for round_ in range(MOST_ROUNDS):
         questions = state.where("kind = 'question'")
-        learners = _stored(_step(state.where("kind = 'learner'"), "user_id", pairs, questions, "item_id", 1))
+        learners = written_once(_step(state.where("kind = 'learner'"), "user_id", pairs, questions, "item_id", 1), "ratings")
         ahead = learners.select("user_id", (F.col("value") + F.col("moved")).alias("value"))
         both = learners.unionByName(_step(questions, "item_id", pairs, ahead, "user_id", -1))
         newest = F.array(F.struct((F.col("value") + F.col("moved")).alias("result"), F.col("moved").alias("moved")))
         kept = MEMORY if round_ >= SETTLE else 1
-        state = _stored(both.select(*state.columns[:-1], F.slice(F.concat(newest, "past"), 1, kept).alias("past")))
+        state = written_once(both.select(*state.columns[:-1], F.slice(F.concat(newest, "past"), 1, kept).alias("past")), "ratings")
         # At most MEMORY * MEMORY products of movements, summed over all rows.
         size = min(kept, round_ - SETTLE + 2) if round_ >= SETTLE else 1
         sums = state.agg(F.max(F.abs(moves[0])).alias("most"), *(F.sum(moves[i] * moves[j]).alias(f"p{i}_{j}") for i in range(size) for j in range(size))).first()

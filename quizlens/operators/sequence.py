@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlens.functions.columns import (
+    answer_rate,
     answered_flag,
     correct_flag,
     drop_hidden,
     order_struct,
     seconds_between,
 )
+from quizlens.operators.feed import dedupe_attempts
 from quizlens.operators.ordered import ordered_prefix
+from quizlens.sources.store import written_once
 
 
 def running_totals(log: DataFrame, *, keys: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -181,3 +184,23 @@ def cohort_curves(log: DataFrame, cohort: DataFrame) -> DataFrame:
     rows = log.join(F.broadcast(chosen.select("user_id").distinct()), ["user_id"], "left_semi")
     curves = cumulative_rate(rows)
     return curves.join(F.broadcast(chosen), ["user_id"], "inner")
+
+
+def sittings(log: DataFrame, *, break_seconds: int = 3600) -> DataFrame:
+    """Each time a learner works through a test sheet: consecutive rows of one sheet without a long break.
+
+    Rows without a time or sheet and hidden answers are left out, and repeated
+    rows count once.  ``sitting`` numbers a learner's sittings, ``take`` those of
+    one sheet.  A null answer counts as wrong.
+    """
+    rows = dedupe_attempts(drop_hidden(log).where(F.col("ts").isNotNull() & F.col("test_id").isNotNull()), id_col="row_id")
+    ordered = ordered_prefix(rows, ["user_id"], with_prev_ts=True, previous=["test_id"])
+    opens = (F.col("prev_ts").isNull() | (F.col("prev_test_id") != F.col("test_id"))
+             | (seconds_between(F.col("prev_ts"), F.col("ts")) > break_seconds))
+    marked = written_once(ordered.select("row_id", "user_id", "test_id", "item_id", "answer", "ts", opens.cast("int").alias("opens")), "sitting_starts")
+    numbered = ordered_prefix(marked, ["user_id"], {"sitting": F.col("opens")})
+    found = numbered.groupBy("user_id", "sitting").agg(
+        F.max("test_id").alias("test_id"), F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("n_attempts"),
+        F.count_distinct("item_id").alias("n_items"), answer_rate().alias("answer_rate"))
+    takes = ordered_prefix(found, ["user_id", "test_id"], ts="started_at", row_id="sitting")
+    return takes.select("user_id", "sitting", "test_id", F.col("seq").alias("take"), "started_at", "ended_at", "n_attempts", "n_items", "answer_rate")

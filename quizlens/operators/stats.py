@@ -218,3 +218,31 @@ def id_consistency(log: DataFrame) -> DataFrame:
 def filter_above(df: DataFrame, col: str, threshold: float = 5) -> DataFrame:
     """Rows with ``col`` strictly above ``threshold`` (NULLs left out); pushed into the scan."""
     return df.filter(F.col(col) > threshold)
+
+
+def distribution_shift(train: DataFrame, test: DataFrame) -> DataFrame:
+    """How far the values of ``test`` are from those of ``train``: always one row per feature.
+
+    Features are the codes, the tag, and weekday (Monday = 0), month and hour
+    of ``ts``.  ``distance`` is half the sum of the differences between each
+    value's share of both logs: 0 for equal and 1 for disjoint ones.  Nulls are
+    left out, and a share of nothing is null.
+    """
+    features = {"item_id": F.col("item_id"), "test_id": F.col("test_id"), "tag": F.col("tag"), "wday": F.weekday("ts"), "month": F.month("ts"), "hour": F.hour("ts")}
+    values = F.explode(F.array(*(F.struct(F.lit(name).alias("feature"), value.cast("string").alias("value")) for name, value in features.items())))
+
+    def long(log: DataFrame, is_train: int) -> DataFrame:
+        return log.select(values.alias("own"), F.lit(is_train).alias("train"), F.coalesce(F.col("answer") == -1, F.lit(False)).cast("int").alias("hidden"))
+
+    by_value = long(train, 1).unionByName(long(test, 0)).where("own.value IS NOT NULL").groupBy("own.feature", "own.value").agg(
+        F.sum("train").alias("a"), F.sum(1 - F.col("train")).alias("b"), F.sum("hidden").alias("hidden"))
+    sizes = by_value.groupBy("feature").agg(F.sum("a").alias("all_a"), F.sum("b").alias("all_b"))
+    unseen = (F.col("a") == 0).cast("int")
+    # One row per feature: a small broadcast.
+    found = by_value.join(F.broadcast(sizes), "feature").groupBy("feature").agg(
+        F.sum((F.col("a") > 0).cast("long")).alias("n_train_values"), F.sum((F.col("b") > 0).cast("long")).alias("n_test_values"),
+        F.sum(unseen.cast("long")).alias("n_unseen_values"), F.try_divide(F.sum(F.col("b") * unseen), F.sum("b")).alias("unseen_share"),
+        F.sum(F.col("hidden") * unseen).alias("n_unseen_hidden"),
+        (F.sum(F.abs(F.try_divide("a", "all_a") - F.try_divide("b", "all_b"))) / 2).alias("distance"))
+    every = train.sparkSession.createDataFrame([(name,) for name in features], "feature string")
+    return every.join(found, "feature", "left").fillna(0, ["n_train_values", "n_test_values", "n_unseen_values", "n_unseen_hidden"])

@@ -178,3 +178,8 @@ SELECT m.model, nu.n_users::BIGINT AS n_users, coalesce(cnt.n, 0)::BIGINT AS n_s
        CASE WHEN nu.n_users > 0 THEN coalesce(cnt.n, 0) / nu.n_users END AS coverage
 FROM models m CROSS JOIN nu LEFT JOIN cnt ON m.model = cnt.model LEFT JOIN pairs ON m.model = pairs.model
 """
+
+
+def select_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which models to blend: steps of a greedy search for the blend with the highest AUROC."""
+    return evaluation.select_blend(read_table(spark, base_dir, "model_scores"), read_table(spark, base_dir, "holdout_labels"))

@@ -261,3 +261,23 @@ SELECT item_id, month_start, n_attempts, answer_rate,
        answer_rate - lag(answer_rate) OVER (PARTITION BY item_id ORDER BY month_start) AS change
 FROM m
 """
+
+
+def train_test_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does the training log resemble the test log?  Unseen values and distance of the distributions, per feature."""
+    return stats.distribution_shift(read_table(spark, base_dir, "attempts"), read_table(spark, base_dir, "test_attempts"))
+
+
+TRAIN_TEST_SHIFT_SQL = """
+WITH logs AS (SELECT 1 AS train, * FROM attempts UNION ALL SELECT 0, * FROM test_attempts),
+long AS (SELECT train, answer, unnest(['item_id', 'test_id', 'tag', 'wday', 'month', 'hour']) AS feature,
+                unnest([item_id, test_id, tag::VARCHAR, (isodow(ts) - 1)::VARCHAR, month(ts)::VARCHAR, hour(ts)::VARCHAR]) AS value FROM logs),
+by_value AS (SELECT feature, value, sum(train) AS a, sum(1 - train) AS b, sum(CASE WHEN answer = -1 THEN 1 ELSE 0 END) AS hidden
+             FROM long WHERE value IS NOT NULL GROUP BY feature, value),
+sized AS (SELECT *, sum(a) OVER (PARTITION BY feature) AS all_a, sum(b) OVER (PARTITION BY feature) AS all_b FROM by_value)
+SELECT f.feature, count(*) FILTER (a > 0) AS n_train_values, count(*) FILTER (b > 0) AS n_test_values, count(*) FILTER (b > 0 AND a = 0) AS n_unseen_values,
+       CASE WHEN sum(b) > 0 THEN coalesce(sum(b) FILTER (a = 0), 0) / sum(b) END AS unseen_share,
+       coalesce(sum(hidden) FILTER (a = 0), 0)::BIGINT AS n_unseen_hidden,
+       CASE WHEN sum(a) > 0 AND sum(b) > 0 THEN sum(abs(a / all_a - b / all_b)) / 2 END AS distance
+FROM (SELECT unnest(['item_id', 'test_id', 'tag', 'wday', 'month', 'hour']) AS feature) f LEFT JOIN sized USING (feature) GROUP BY f.feature
+"""

@@ -368,3 +368,22 @@ SELECT tag, attempt_no, count(*)::BIGINT AS n_learners,
        sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS answer_rate
 FROM o GROUP BY tag, attempt_no
 """
+
+
+def sheet_sittings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sittings of the training log: who worked through which sheet when, with what result, and for the how-manieth time."""
+    return sequence.sittings(read_table(spark, base_dir, "attempts"))
+
+
+SHEET_SITTINGS_SQL = """
+WITH rows AS (SELECT min(row_id) AS row_id, user_id, item_id, test_id, answer, ts, tag FROM attempts
+              WHERE ts IS NOT NULL AND test_id IS NOT NULL AND answer IS DISTINCT FROM -1
+              GROUP BY user_id, item_id, test_id, answer, ts, tag),
+marked AS (SELECT *, CASE WHEN lag(test_id) OVER w = test_id AND epoch_us(ts) - epoch_us(lag(ts) OVER w) <= 3600000000 THEN 0 ELSE 1 END AS opens
+           FROM rows WINDOW w AS (PARTITION BY user_id ORDER BY ts, row_id)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts, row_id ROWS UNBOUNDED PRECEDING)::BIGINT AS sitting FROM marked),
+found AS (SELECT user_id, sitting, max(test_id) AS test_id, min(ts) AS started_at, max(ts) AS ended_at, count(*)::BIGINT AS n_attempts,
+                 count(DISTINCT item_id)::BIGINT AS n_items, sum(CASE WHEN answer = 1 THEN 1 ELSE 0 END) / count(*) AS answer_rate
+          FROM numbered GROUP BY user_id, sitting)
+SELECT *, row_number() OVER (PARTITION BY user_id, test_id ORDER BY sitting)::BIGINT AS take FROM found
+"""

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quizlens.session import storage_root
+from quizlens.session import new_job_folder, storage_root
 from quizlens.sources.fs import children, finished
 
 VERSION_COL = "v"
@@ -71,3 +71,14 @@ def store(spark: SparkSession, df: DataFrame, name: str, path: str | None = None
     target = path or default_table_path(spark, name)
     version = write_version(df, target)
     return read_version(spark, target, version, df.schema)
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the session's shared storage and return the stored table.
+
+    For results that several later steps read: they, and tasks that run again
+    after a lost executor, read the files instead of repeating the work.
+    """
+    path = new_job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

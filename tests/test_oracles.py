@@ -60,6 +60,8 @@ CASES = [
     (sequences.median_cohort_curves, sequences.MEDIAN_COHORT_CURVES_SQL),
     (sequences.top_user_rolling_curves, sequences.TOP_USER_ROLLING_CURVES_SQL),
     (sequences.skill_learning_curves, sequences.SKILL_LEARNING_CURVES_SQL),
+    (sequences.sheet_sittings, sequences.SHEET_SITTINGS_SQL),
+    (profile.train_test_shift, profile.TRAIN_TEST_SHIFT_SQL),
     (features.calendar_features, features.CALENDAR_FEATURES_SQL),
     (features.retry_flag, features.RETRY_FLAG_SQL),
     (features.time_features, features.TIME_FEATURES_SQL),
