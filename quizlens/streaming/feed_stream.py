@@ -7,7 +7,8 @@ One micro-batch processor (:class:`FeedStreamJob`) runs inside
 * ``quarantine`` invalid records with a reason;
 * ``late``       kept attempts that arrived more than a day after they happened;
 * ``user_rates`` per-learner totals, one snapshot per batch;
-* ``hourly``     hourly windows of on-time attempts, written once final.
+* ``hourly``     hourly windows of on-time attempts, written once final;
+* ``predictions`` a score for every kept attempt, from a given model.
 
 Restarts: the stream's checkpoint records which input files were consumed,
 and every output of batch ``e`` is written at most once (see
@@ -28,7 +29,7 @@ as a batch merge of the whole feed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,11 +121,16 @@ def window_counts(rows: DataFrame) -> DataFrame:
 
 
 class FeedStreamJob:
-    """Micro-batch processor for the feed; ``outputs`` picks what it maintains."""
+    """Micro-batch processor for the feed; ``outputs`` picks what it maintains.
 
-    def __init__(self, spark: SparkSession, root: str, outputs: Iterable[str] = ALL_OUTPUTS):
+    ``predict`` turns attempts into rows of ``feed_id`` and ``score``, which are stored as well.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, outputs: Iterable[str] = ALL_OUTPUTS,
+                 predict: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.predict = predict
         self.outputs = set(outputs) | {"attempts"}
 
     def table(self, name: str) -> str:
@@ -149,6 +155,8 @@ class FeedStreamJob:
                                             batch_id, partition_by=["event_month"])
             kept = (spark.read.schema(STORED_SCHEMA).option("basePath", kept_path).parquet(kept_path)
                     .drop("event_month"))
+            if self.predict:
+                batches.write_batch(spark, self.predict(kept), self.table("predictions"), batch_id)
             if "late" in self.outputs:
                 batches.write_batch(spark, late_rows(kept.drop("replaces")), self.table("late"), batch_id)
             if "user_rates" in self.outputs:
