@@ -97,7 +97,8 @@ def latest_per_key(feed_rows: DataFrame, key: list[str] = MERGE_KEY) -> DataFram
                        F.col("_latest.answer").alias("answer"), F.col("_latest.tag").alias("tag"))
 
 
-def merge_into_log(log: DataFrame, feed_rows: DataFrame, *, row_id_base: DataFrame | None = None) -> DataFrame:
+def merge_into_log(log: DataFrame, feed_rows: DataFrame, *, row_id_base: DataFrame | None = None,
+                   with_before: bool = False) -> DataFrame:
     """Upsert de-duplicated feed rows into the log by (user, item, sheet, time).
 
     Matching log rows (every copy) take the answer of the newest matching
@@ -111,6 +112,8 @@ def merge_into_log(log: DataFrame, feed_rows: DataFrame, *, row_id_base: DataFra
     which feed row last changed a row, and an older one never undoes that:
     loading a feed again changes nothing, also after newer feeds.
 
+    ``with_before`` adds ``before``, the answer and tag of a log row before the merge (null for new rows).
+
     One full outer join on the key does both parts: matched pairs are
     updates, log-only rows stay, feed-only keys are inserts.  A key with a
     NULL part never equals anything, so such log rows stay as they are.
@@ -146,6 +149,7 @@ def merge_into_log(log: DataFrame, feed_rows: DataFrame, *, row_id_base: DataFra
          .when(matched & (F.col("source") != "feed"), F.lit("updated"))
          .otherwise(F.col("source")).alias("source"),
         F.when(from_feed | matched, F.col("_f_revision")).otherwise(F.col("revision")).alias("revision"),
+        *([F.when(~from_feed, F.struct("answer", "tag")).alias("before")] if with_before else []),
     )
 
 

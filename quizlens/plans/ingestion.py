@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from quizlens.functions.columns import order_struct, seconds_between
 from quizlens.operators import feed, stats
-from quizlens.sources.store import default_table_path, finished_versions, read_latest, store
+from quizlens.sources.monthly import MonthlyLog
+from quizlens.sources.store import default_table_path, finished_versions, read_latest, store, written_once
 from quizlens.sources.tables import FEED_SCHEMA, read_table
 from quizlens.session import new_job_folder, table_path
 
@@ -98,6 +99,22 @@ def merge_feed_into_log(spark: SparkSession, base_dir: str, out_root: str | None
     return store(spark, feed.merge_into_log(log, kept), "merged_log", path).drop("revision")
 
 
+def merge_feed_by_month(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Merge the feed into a log stored in monthly parts, one load per month of arrival, oldest first.
+
+    Returns what each load changed in which part.  With the same ``out_root``
+    a second run finds its loads done and changes nothing.
+    """
+    log = MonthlyLog(spark, out_root or new_job_folder(spark, "merge_feed_by_month"))
+    log.start(read_table(spark, base_dir, "attempts"))
+    arrived = F.trunc(F.to_date("received_at"), "month")
+    kept = written_once(kept_feed_attempts(read_feed(spark, base_dir)).withColumn("load_month", arrived), "kept_feed")
+    # One row per month.
+    for month in sorted(r["load_month"] for r in kept.select("load_month").distinct().collect()):
+        log.merge(kept.where(F.col("load_month") == F.lit(month)).drop("load_month"), month)
+    return log.account()
+
+
 def feed_late_rows(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Kept feed attempts that arrived more than a day after they happened, as their own table."""
     kept = kept_feed_attempts(read_feed(spark, base_dir))
