@@ -21,6 +21,7 @@ from quizlens.llm.common import stored
 
 SEED = 17
 BUCKET_TOKENS = 200_000     # part of a source that one task puts in order
+SHELF_BUCKETS = 4096        # buckets whose sums one task adds up
 BLOCK_TOKENS = 1_000_000    # budget of an output block
 BISECTIONS = 25
 BISECTIONS_PER_PASS = 5
@@ -115,10 +116,14 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     dealt = passed.where("copy = 0 OR tokens > 0").select("*", draw.alias("draw"), F.pmod(draw, F.col("buckets")).alias("bucket"))
     # A document's offset in its pass: the tokens of earlier buckets, then those before it in its own.
     bucket = ["source", "copy", "bucket"]
-    before = Window.partitionBy("source", "copy").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy(*bucket).agg(F.sum("tokens").alias("sum")).select(
-        *(F.col(c).alias("at_" + c) for c in bucket), F.coalesce(F.sum("sum").over(
-            before), F.lit(0)).alias("start"))
+    sums = dealt.groupBy(*bucket).agg(F.sum("tokens").alias("sum")).withColumn("shelf", F.floor(F.col("bucket") / SHELF_BUCKETS))
+    earlier = Window.partitionBy("source", "copy").orderBy("shelf").rowsBetween(Window.unboundedPreceding, -1)
+    shelves = sums.groupBy("source", "copy", "shelf").agg(F.sum("sum").alias("all")).select(
+        F.col("source").alias("of"), F.col("copy").alias("of_copy"), F.col("shelf").alias("of_shelf"), F.coalesce(F.sum("all").over(earlier), F.lit(0)).alias("shelf_start"))
+    before = Window.partitionBy("source", "copy", "shelf").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sums.withColumn("shelf_before", F.coalesce(F.sum("sum").over(before), F.lit(0)))
+              .join(shelves, F.col("source").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("of_copy")) & (F.col("shelf") == F.col("of_shelf")))
+              .select(*(F.col(c).alias("at_" + c) for c in bucket), (F.col("shelf_start") + F.col("shelf_before")).alias("start")))
     inside = Window.partitionBy(*bucket).orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, -1)
     placed = (dealt.withColumn("inside", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
               .join(starts, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("copy") == F.col("at_copy"))

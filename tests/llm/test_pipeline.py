@@ -48,6 +48,16 @@ def test_stages_lose_no_clean_text(spark, texts, rows):
     assert books > 10 and web < 80
 
 
+def test_mixed_corpus_is_stored_in_the_order_of_its_plan(spark, texts, monkeypatch):
+    docs = spark.createDataFrame([row(i, t, source="web" if i % 8 else "books") for i, t in enumerate(texts)], SCHEMA)
+    whole = corpus_pipeline.source_mixing.mixing_plan
+    monkeypatch.setattr(corpus_pipeline.source_mixing, "mixing_plan", lambda *args, **more: whole(*args, **more, block_tokens=1000))
+    plan = corpus_pipeline.source_mixing.mixing_plan(docs, entropy_gain=0.2, max_passes=1.5, budget_ratio=None)
+    want = [r["doc_id"] for r in plan.orderBy("block", "place").collect()]
+    assert [r["doc_id"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect()] == want
+    assert plan.select("block").distinct().count() > 3
+
+
 def test_whole_run(spark, rows, tmp_path):
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "some" / "documents.parquet"))
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "none" / "documents.parquet"))

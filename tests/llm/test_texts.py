@@ -198,6 +198,16 @@ def test_rollups_follow_changes_once(spark, tmp_path):
     assert totals() == {("a", "en"): (2, 5), (None, None): (1, 0)}
 
 
+def test_mixing_in_small_parts_changes_nothing_about_the_sums(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "word " * (i % 17), "ab"[i % 7 == 0]) for i in range(300)], "doc_id long, text string, source string")
+    monkeypatch.setattr(source_mixing, "BUCKET_TOKENS", 40)
+    plans = []
+    for buckets in (4096, 3):
+        monkeypatch.setattr(source_mixing, "SHELF_BUCKETS", buckets)
+        plans.append(sorted(map(tuple, source_mixing.mixing_plan(docs, block_tokens=100).collect())))
+    assert plans[0] == plans[1] and len(plans[0]) > 200
+
+
 def test_mixing(spark):
     rows = [(i, "w " * (5 + i % 7), "big" if i % 10 else "small") for i in range(3000)] + [(9000 + i, "w w w", None) for i in range(200)]
     rows += [(9990, None, "big"), (9991, "", "empty")]
