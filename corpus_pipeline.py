@@ -55,12 +55,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The budget lets even the most lowered source pass once, so that every
     document stays in the corpus.  Rows that share a ``doc_id``, or have none,
-    are repeated alike.
+    are repeated alike.  The rows are stored in the order of the plan: block
+    after block, each in its random order.
     """
     plan = source_mixing.mixing_plan(docs, entropy_gain=0.2, max_passes=1.5, budget_ratio=None)
-    passes = (plan.groupBy(F.col("doc_id").alias("planned_id")).agg(F.max("copy").alias("last"))
-              .select("planned_id", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("copy")))
-    return docs.join(passes, docs["doc_id"].eqNullSafe(passes["planned_id"])).select(*(docs[c] for c in docs.columns))
+    passes = plan.groupBy(F.col("doc_id").alias("planned_id"), F.col("copy").alias("planned_copy")).agg(F.min(F.struct("block", "place")).alias("planned_at"))
+    mixed = docs.join(passes, docs["doc_id"].eqNullSafe(passes["planned_id"]))
+    ordered = mixed.repartitionByRange(passes["planned_at"]).sortWithinPartitions(passes["planned_at"])
+    return ordered.select(*(docs[c] for c in docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
