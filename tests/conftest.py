@@ -18,7 +18,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from quizlens.session import build_session
 
 TABLES = ("attempts", "test_attempts", "feature_rows", "attempt_feed", "model_scores",
-          "holdout_labels")
+          "holdout_labels", "screen_events")
 
 
 def data_dir(name: str) -> str:

@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data_dir, duck_for
 from helpers import assert_same_rows
-from quizlens.plans import activity, evaluation, features, ingestion, profile, sequences
+from quizlens.plans import activity, evaluation, features, ingestion, profile, questions, sequences
 from quizlens.streaming import feed_stream
 
 CASES = [
@@ -62,6 +62,11 @@ CASES = [
     (sequences.skill_learning_curves, sequences.SKILL_LEARNING_CURVES_SQL),
     (sequences.sheet_sittings, sequences.SHEET_SITTINGS_SQL),
     (profile.train_test_shift, profile.TRAIN_TEST_SHIFT_SQL),
+    (questions.forgetting_curve, questions.FORGETTING_CURVE_SQL),
+    (questions.question_discrimination, questions.QUESTION_DISCRIMINATION_SQL),
+    (questions.skill_prerequisites, questions.SKILL_PREREQUISITES_SQL),
+    (questions.measure_answer_times, questions.MEASURE_ANSWER_TIMES_SQL),
+    (questions.answer_time_report, questions.ANSWER_TIME_REPORT_SQL),
     (features.calendar_features, features.CALENDAR_FEATURES_SQL),
     (features.retry_flag, features.RETRY_FLAG_SQL),
     (features.time_features, features.TIME_FEATURES_SQL),
