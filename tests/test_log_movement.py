@@ -7,8 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quizlens.operators import model
+from quizlens.operators import model, sequence
 from quizlens.operators.ordered import ordered_prefix
+from quizlens.plans import graph as graph_plans
+from quizlens.plans import models
 
 SCHEMA = "row_id long, user_id long, item_id string, test_id string, answer int, ts timestamp_ntz, tag int"
 START = dt.datetime(2022, 5, 31, 22, 0)
@@ -51,3 +53,16 @@ def test_training_rows_get_their_history_and_rates_without_moving_again(log):
     assert plan.count("SortMergeJoin") == 2         # the offsets of both running sums
     assert plan.count("BroadcastHashJoin") == 3     # questions, sheets and tags
     assert plan.count("Exchange hashpartitioning") == 8
+
+
+def test_held_answers_are_found_without_a_join(log, monkeypatch):
+    for latest in (sequence.latest_rows(log), models.last_answered_rows(log)):
+        assert "Join" not in plan_of(latest)
+    held, rest = graph_plans.hide_last_answers(log)
+    times = {}
+    for r in log.collect():
+        if r["ts"]:
+            times[r["user_id"]] = max(times.get(r["user_id"], r), r, key=lambda r: (r["ts"], r["row_id"]))
+    assert sorted(map(tuple, held.collect())) == sorted(map(tuple, times.values()))
+    assert plan_of(rest).count("FileScan") == 2     # the log and the stored held answers
+    assert rest.count() == 120 - len(times)
