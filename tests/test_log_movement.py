@@ -66,3 +66,11 @@ def test_held_answers_are_found_without_a_join(log, monkeypatch):
     assert sorted(map(tuple, held.collect())) == sorted(map(tuple, times.values()))
     assert plan_of(rest).count("FileScan") == 2     # the log and the stored held answers
     assert rest.count() == 120 - len(times)
+
+
+def test_validation_joins_the_log_only_once(log, monkeypatch):
+    stored = []
+    monkeypatch.setattr(models, "read_table", lambda *_: log)
+    monkeypatch.setattr(models, "written_once", lambda df, name: stored.append(name) or df)
+    assert models.classifier_validation(log.sparkSession, "").first()["n_users"] == 4
+    assert stored == ["held_answers", "known_answers"]
