@@ -23,7 +23,7 @@ from quizlens.functions.columns import (
     order_struct,
     seconds_between,
 )
-from quizlens.operators.feed import dedupe_attempts
+from quizlens.operators.feed import ATTEMPT_COLUMNS, dedupe_attempts
 from quizlens.operators.ordered import ordered_prefix
 from quizlens.sources.store import written_once
 
@@ -199,7 +199,10 @@ def sittings(log: DataFrame, *, break_seconds: int = 3600) -> DataFrame:
     rows count once.  ``sitting`` numbers a learner's sittings, ``take`` those of
     one sheet.  A null answer counts as wrong.
     """
-    rows = dedupe_attempts(drop_hidden(log).where(F.col("ts").isNotNull() & F.col("test_id").isNotNull()), id_col="row_id")
+    counted = drop_hidden(log).where(F.col("ts").isNotNull() & F.col("test_id").isNotNull()).withColumn("day", F.to_date("ts"))
+    # Copies share learner and day.  Rows that stay together in that way make the steps below move less.
+    days = dedupe_attempts(counted.repartition("user_id", "day"), id_col="row_id", columns=["user_id", "day", *(c for c in ATTEMPT_COLUMNS if c != "user_id")])
+    rows = written_once(days.drop("day", "tag"), "distinct_attempts")
     ordered = ordered_prefix(rows, ["user_id"], with_prev_ts=True, previous=["test_id"])
     opens = (F.col("prev_ts").isNull() | (F.col("prev_test_id") != F.col("test_id"))
              | (seconds_between(F.col("prev_ts"), F.col("ts")) > break_seconds))
@@ -207,6 +210,6 @@ def sittings(log: DataFrame, *, break_seconds: int = 3600) -> DataFrame:
     numbered = ordered_prefix(marked, ["user_id"], {"sitting": F.col("opens")})
     found = numbered.groupBy("user_id", "sitting").agg(
         F.max("test_id").alias("test_id"), F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("n_attempts"),
-        F.count_distinct("item_id").alias("n_items"), answer_rate().alias("answer_rate"))
+        F.size(F.collect_set("item_id")).cast("long").alias("n_items"), answer_rate().alias("answer_rate"))
     takes = ordered_prefix(found, ["user_id", "test_id"], ts="started_at", row_id="sitting")
     return takes.select("user_id", "sitting", "test_id", F.col("seq").alias("take"), "started_at", "ended_at", "n_attempts", "n_items", "answer_rate")

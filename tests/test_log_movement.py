@@ -74,3 +74,12 @@ def test_validation_joins_the_log_only_once(log, monkeypatch):
     monkeypatch.setattr(models, "written_once", lambda df, name: stored.append(name) or df)
     assert models.classifier_validation(log.sparkSession, "").first()["n_users"] == 4
     assert stored == ["held_answers", "known_answers"]
+
+
+def test_sittings_stay_with_their_learner_and_day(log, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sequence, "written_once", lambda df, name: plans.append(plan_of(df)) or df)
+    found = sequence.sittings(log)
+    # Copies are found where one shuffle has put the days of a learner.
+    assert plans[0].count("Exchange") == 1
+    assert found.agg(F.sum("n_attempts")).first()[0] == log.where("ts IS NOT NULL").count()
