@@ -39,11 +39,14 @@ class MonthlyLog:
         rows = read_latest(self.spark, f"{self.root}/manifest").select("load_month", "part_month", "n_changed", "n_added", "n_rows", "path").collect()
         return sorted(rows, key=lambda r: r["load_month"] or dt.date.min)
 
-    def _write_parts(self, rows: DataFrame, name: str) -> str:
-        """Write ``rows`` by month of ``ts``; large months are split over several tasks and files."""
+    def _write_parts(self, rows: DataFrame, name: str, gather: bool = False) -> str:
+        """Write ``rows`` by month of ``ts``, each task a file for every month that it has rows of.
+
+        ``gather`` brings the rows of a month together first; large months are split over several tasks and files.
+        """
         path = f"{self.root}/parts/{name}-{uuid.uuid4().hex}"
         dated = rows.withColumn("part_month", F.trunc(F.to_date("ts"), "month"))
-        dated.hint("rebalance", "part_month").write.partitionBy("part_month").parquet(path)
+        (dated.hint("rebalance", "part_month") if gather else dated).write.partitionBy("part_month").parquet(path)
         return path
 
     def _entry(self, path: str, month: dt.date | None) -> str:
@@ -57,7 +60,7 @@ class MonthlyLog:
         if finished_versions(self.spark, f"{self.root}/manifest"):
             return
         rows = log.select("row_id", "user_id", "item_id", "test_id", "answer", "ts", "tag", F.lit("log").alias("source"), F.lit(None).cast(feed.REVISION_TYPE).alias("revision"))
-        path = self._write_parts(rows, "start")
+        path = self._write_parts(rows, "start", gather=True)
         sizes = rows.groupBy(F.trunc(F.to_date("ts"), "month").alias("part_month")).count().collect()
         self._commit([(None, r["part_month"], 0, 0, r["count"], self._entry(path, r["part_month"])) for r in sizes] or [(None, None, 0, 0, 0, None)])
 

@@ -11,6 +11,7 @@ from quizlens.operators import model, sequence
 from quizlens.operators.ordered import ordered_prefix
 from quizlens.plans import graph as graph_plans
 from quizlens.plans import models
+from quizlens.sources.monthly import MonthlyLog
 
 SCHEMA = "row_id long, user_id long, item_id string, test_id string, answer int, ts timestamp_ntz, tag int"
 START = dt.datetime(2022, 5, 31, 22, 0)
@@ -83,3 +84,17 @@ def test_sittings_stay_with_their_learner_and_day(log, monkeypatch):
     # Copies are found where one shuffle has put the days of a learner.
     assert plans[0].count("Exchange") == 1
     assert found.agg(F.sum("n_attempts")).first()[0] == log.where("ts IS NOT NULL").count()
+
+
+def test_loads_of_a_month_are_written_where_they_were_merged(spark, log, tmp_path, monkeypatch):
+    gathered = []
+    plain = type(log).hint
+    monkeypatch.setattr(type(log), "hint", lambda self, name, *a: gathered.append(name) or plain(self, name, *a))
+    monthly = MonthlyLog(spark, str(tmp_path / "monthly"))
+    monthly.start(log)
+    feed = log.where("row_id IN (7, 8, 100)").select(
+        F.col("row_id").alias("feed_id"), F.lit(START).alias("received_at"), "user_id", "item_id", "test_id", (1 - F.col("answer")).alias("answer"), "ts", "tag")
+    monthly.merge(feed, dt.date(2022, 6, 1))
+    assert gathered == ["rebalance"]        # only the first version, whose rows come in any order
+    assert monthly.account().agg(F.sum("n_changed")).first()[0] == 3
+    assert monthly.read().count() == 120
