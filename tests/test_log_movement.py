@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quizlens.operators import model, sequence
-from quizlens.operators.ordered import ordered_prefix
+from quizlens.operators import evaluation, model, sequence, tuning
+from quizlens.operators.ordered import bucketed_prefix, ordered_prefix
 from quizlens.plans import graph as graph_plans
 from quizlens.plans import models
 from quizlens.sources.monthly import MonthlyLog
@@ -56,6 +56,12 @@ def test_training_rows_get_their_history_and_rates_without_moving_again(log):
     assert plan.count("Exchange hashpartitioning") == 8
 
 
+def test_dealing_learners_reads_no_history_twice(log, monkeypatch):
+    monkeypatch.setattr(tuning, "written_once", lambda df, name: df)
+    plan = plan_of(tuning.dealt_rows(log))
+    assert plan.count("SortMergeJoin") == 2
+
+
 def test_held_answers_are_found_without_a_join(log, monkeypatch):
     for latest in (sequence.latest_rows(log), models.last_answered_rows(log)):
         assert "Join" not in plan_of(latest)
@@ -98,3 +104,11 @@ def test_loads_of_a_month_are_written_where_they_were_merged(spark, log, tmp_pat
     assert gathered == ["rebalance"]        # only the first version, whose rows come in any order
     assert monthly.account().agg(F.sum("n_changed")).first()[0] == 3
     assert monthly.read().count() == 120
+
+
+def test_many_buckets_give_the_same_running_sums(spark):
+    values = spark.range(500).select((F.col("id") * 7 % 500).cast("double").alias("x"), F.lit(1).alias("w"))
+    for buckets in (1, 2, 63, 64, 100):
+        assert all(r["before"] == r["x"] for r in bucketed_prefix(values, "x", "w", n_buckets=buckets).collect())
+    plan = plan_of(evaluation.auroc(values.select(F.col("x").alias("score"), (F.col("x") > 9).cast("int").alias("label"))))
+    assert "filter(" not in plan            # no row is compared with every bound
