@@ -112,3 +112,10 @@ def test_many_buckets_give_the_same_running_sums(spark):
         assert all(r["before"] == r["x"] for r in bucketed_prefix(values, "x", "w", n_buckets=buckets).collect())
     plan = plan_of(evaluation.auroc(values.select(F.col("x").alias("score"), (F.col("x") > 9).cast("int").alias("label"))))
     assert "filter(" not in plan            # no row is compared with every bound
+
+
+def test_stored_folds_hold_only_what_fitting_and_scoring_read(log):
+    known, held = tuning._split(tuning.dealt_rows(log, 2), 1)
+    assert known.columns == ["label", *model.FEATURES]
+    assert held.columns == ["row_id", "fold", "label", *model.FEATURES]
+    assert known.count() + held.count() == log.count()
