@@ -117,5 +117,5 @@ def test_many_buckets_give_the_same_running_sums(spark):
 def test_stored_folds_hold_only_what_fitting_and_scoring_read(log):
     known, held = tuning._split(tuning.dealt_rows(log, 2), 1)
     assert known.columns == ["label", *model.FEATURES]
-    assert held.columns == ["row_id", "fold", "label", *model.FEATURES]
+    assert held.columns == ["row_id", "fold", "answer", "label", *model.FEATURES]
     assert known.count() + held.count() == log.count()
