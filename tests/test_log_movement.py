@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quizlens.operators import evaluation, model, sequence, tuning
-from quizlens.operators.ordered import bucketed_prefix, ordered_prefix
+from quizlens.operators.ordered import bucket_bounds, bucketed_prefix, ordered_prefix
 from quizlens.plans import graph as graph_plans
 from quizlens.plans import models
 from quizlens.sources.monthly import MonthlyLog
@@ -34,6 +36,10 @@ def log(spark, tmp_path):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def bucket_sizes(values, bounds) -> list[int]:
+    return np.bincount(np.searchsorted(bounds, [r["x"] for r in values.select("x").collect()])).tolist()
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -114,6 +120,22 @@ def test_many_buckets_give_the_same_running_sums(spark):
     assert "filter(" not in plan            # no row is compared with every bound
 
 
+def test_rows_in_another_order_each_time_get_the_same_buckets(spark):
+    def shuffled(batches):
+        rows = pa.Table.from_batches(batches)
+        yield from rows.take(pa.array(np.random.default_rng().permutation(len(rows)))).to_batches()
+
+    values = spark.range(300_000, numPartitions=2).select(F.sqrt("id").alias("x"), F.lit(1).alias("w"), "id").mapInArrow(shuffled, "x double, w int, id long")
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")     # the bounds are worked out for the rows and again for the totals
+    try:
+        assert bucketed_prefix(values, "x", "w").where("before <> id").count() == 0
+        sizes = bucket_sizes(values, bucket_bounds(values, "x", 64).first()["_bounds"])
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    assert len(sizes) == 64 and max(sizes) < 4 * 300_000 / 64
+
+
 def test_stored_folds_hold_only_what_fitting_and_scoring_read(log):
     known, held = tuning._split(tuning.dealt_rows(log, 2), 1)
     assert known.columns == ["label", *model.FEATURES]
