@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quizlens.operators import evaluation, model, sequence, tuning
+from quizlens.operators import evaluation, mastery, model, sequence, tuning
 from quizlens.operators.ordered import bucket_bounds, bucketed_prefix, ordered_prefix
 from quizlens.plans import graph as graph_plans
 from quizlens.plans import models
@@ -57,15 +57,19 @@ def test_running_sums_move_the_rows_once(log):
 
 def test_training_rows_get_their_history_and_rates_without_moving_again(log):
     plan = plan_of(model.training_rows(log))
-    assert plan.count("SortMergeJoin") == 2         # the offsets of both running sums
+    assert plan.count("SortMergeJoin") == 0         # both running sums come from the same sorted rows
     assert plan.count("BroadcastHashJoin") == 3     # questions, sheets and tags
-    assert plan.count("Exchange hashpartitioning") == 8
+    assert plan.count("Exchange hashpartitioning") == 6
 
 
 def test_dealing_learners_reads_no_history_twice(log, monkeypatch):
     monkeypatch.setattr(tuning, "written_once", lambda df, name: df)
     plan = plan_of(tuning.dealt_rows(log))
-    assert plan.count("SortMergeJoin") == 2
+    assert plan.count("SortMergeJoin") == 0
+
+
+def test_answer_histories_move_only_answers(log):
+    assert "item_id" not in plan_of(mastery.histories(log))
 
 
 def test_held_answers_are_found_without_a_join(log, monkeypatch):
