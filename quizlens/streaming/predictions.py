@@ -38,9 +38,10 @@ class AnswerPredictor:
         """Train on ``log`` and store everything under ``root``; a model that is complete there is used as it is."""
         spark = log.sparkSession
         if not finished_versions(spark, f"{root}/ready"):
-            for name, totals in model.log_totals(log).items():
-                store(spark, totals, name, f"{root}/{name}")
-            rows = model.training_rows(log).select(*model.TOTAL_FEATURES, "label").persist(StorageLevel.MEMORY_AND_DISK)
+            totals = model.log_totals(log)
+            for name, table in totals.items():
+                store(spark, table, name, f"{root}/{name}")
+            rows = model.training_rows(log, totals).select(*model.TOTAL_FEATURES, "label").persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 fitted = model.fit_classifier(rows, features=model.TOTAL_FEATURES)
             finally:

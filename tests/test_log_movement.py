@@ -14,6 +14,7 @@ from quizlens.operators.ordered import bucket_bounds, bucketed_prefix, ordered_p
 from quizlens.plans import graph as graph_plans
 from quizlens.plans import models
 from quizlens.sources.monthly import MonthlyLog
+from quizlens.streaming.predictions import AnswerPredictor
 
 SCHEMA = "row_id long, user_id long, item_id string, test_id string, answer int, ts timestamp_ntz, tag int"
 START = dt.datetime(2022, 5, 31, 22, 0)
@@ -68,6 +69,13 @@ def test_dealing_learners_reads_no_history_twice(log, monkeypatch):
     assert plan.count("SortMergeJoin") == 0
 
 
+def test_predictor_counts_questions_sheets_and_tags_once(log, tmp_path, monkeypatch):
+    counted, plain = [], model.lookup_table
+    monkeypatch.setattr(model, "lookup_table", lambda df, name: counted.append(name) or plain(df, name))
+    AnswerPredictor.train(log, str(tmp_path / "model"))
+    assert sorted(counted) == ["item_totals", "sheet_totals", "tag_totals"]
+
+
 def test_answer_histories_move_only_answers(log):
     assert "item_id" not in plan_of(mastery.histories(log))
 
